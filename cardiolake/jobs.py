@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardiolake.plans import cleaning, dashboard, marts, profiling, quality, reports, star, statistics
-from cardiolake.sources.tables import read_exports
+from cardiolake.sources.storage import fingerprint, materialize
+from cardiolake.sources.tables import ADMISSIONS, read_exports, table_path
 
 
 def raw_exports(spark: SparkSession, root: str) -> DataFrame:
@@ -20,8 +21,16 @@ def raw_exports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cleaned_from(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaned admissions derived from the raw exports under root."""
-    return cleaning.clean(read_exports(spark, root))
+    """The cleaned admissions of the raw exports under root, stored once and reused.
+
+    The cleaning plan runs once per version of the exports (keyed by a
+    fingerprint of their files) and is written under the shared checkpoint
+    folder; every later job reads that table, so a report never recomputes the
+    de-duplication and median passes, and lineage stays short.
+    """
+    raw = read_exports(spark, root)
+    key = fingerprint(spark, table_path(root, ADMISSIONS))
+    return materialize(spark, cleaning.clean(raw), "cleaned_admissions", key)
 
 
 def star_from(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -37,7 +46,8 @@ def models_from(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 # --- cleaning --------------------------------------------------------------------------------
 
 def clean_admissions(spark, root):
-    return cleaned_from(spark, root)
+    """The typed cleaned admissions table (one row per serial number)."""
+    return cleaning.clean(read_exports(spark, root))
 
 
 def repair_dates(spark, root):

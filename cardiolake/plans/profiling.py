@@ -126,9 +126,12 @@ def date_validation(raw: DataFrame) -> DataFrame:
     return agg.select(F.inline(F.array(
         F.struct(F.lit("doa").alias("column_name"), F.col("a_fail").alias("failures"),
                  F.col("a_min").alias("min_date"), F.col("a_max").alias("max_date")),
-        F.struct(F.lit("dod"), F.col("b_fail"), F.col("b_min"), F.col("b_max")),
-        F.struct(F.lit("both"), F.col("both"), nd, nd),
-        F.struct(F.lit("los_mismatch"), F.col("mismatch"), nd, nd))))
+        F.struct(F.lit("dod").alias("column_name"), F.col("b_fail").alias("failures"),
+                 F.col("b_min").alias("min_date"), F.col("b_max").alias("max_date")),
+        F.struct(F.lit("both").alias("column_name"), F.col("both").alias("failures"),
+                 nd.alias("min_date"), nd.alias("max_date")),
+        F.struct(F.lit("los_mismatch").alias("column_name"), F.col("mismatch").alias("failures"),
+                 nd.alias("min_date"), nd.alias("max_date")))))
 
 
 def presence_by_group(raw: DataFrame, column: str = "bnp",
@@ -226,7 +229,7 @@ def histogram(cleaned: DataFrame, series=HISTOGRAM_SERIES) -> DataFrame:
     nbins = F.when(F.col("hi") == F.col("lo"), 1).otherwise(F.col("bins"))
     edges = ranges.select("series", "lo", "hi", width.alias("w"), nbins.alias("nb"),
                           F.explode(F.sequence(F.lit(1), nbins)).alias("bin"))
-    binned = vals.join(ranges, "series").select(
+    binned = vals.join(ranges, ["series", "bins"]).select(
         "series", F.when(F.col("hi") == F.col("lo"), 1).otherwise(
             F.least(F.floor((F.col("v") - F.col("lo")) / width).cast("int") + 1, F.col("bins")))
         .alias("bin"))
