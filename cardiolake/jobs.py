@@ -354,3 +354,87 @@ def dq_rate_bands(spark, root):
 
 def quality_suite(spark, root):
     return quality.quality_suite(cleaned_from(spark, root))
+
+
+def los_percentiles_approx(spark, root):
+    f, _, _ = star_from(spark, root)
+    return reports.los_percentiles_approx(f)
+
+
+def distinct_patients_approx(spark, root):
+    return reports.distinct_patients_approx(cleaned_from(spark, root))
+
+
+# --- jobs that write tables ---------------------------------------------------------------------
+# These run against a fresh folder under the session's shared checkpoint folder
+# and return the listing the job itself reports.
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    import uuid
+
+    from cardiolake.sources.tables import checkpoint_root
+
+    return f"{checkpoint_root(spark).rstrip('/')}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def load_star_schema(spark, root):
+    from cardiolake.plans import loads
+
+    return loads.load_star_schema(cleaned_from(spark, root), run_folder(spark, "warehouse"))
+
+
+def build_mart_models(spark, root):
+    from cardiolake.plans import loads
+
+    return loads.build_mart_models(cleaned_from(spark, root), run_folder(spark, "marts"))
+
+
+def sql_report_run(spark, root):
+    from cardiolake.plans import loads
+
+    warehouse = run_folder(spark, "warehouse")
+    loads.load_star_schema(cleaned_from(spark, root), warehouse).collect()
+    return loads.sql_report_run(spark, warehouse, run_folder(spark, "reports"))
+
+
+def dashboard_refresh(spark, root):
+    from cardiolake.plans import loads
+
+    return loads.dashboard_refresh(cleaned_from(spark, root), run_folder(spark, "dashboard"))
+
+
+def insert_if_absent_load(spark, root):
+    """Initial load of the cleaned admissions into an empty fact table, then the same load again."""
+    from cardiolake.plans import loads
+
+    target = run_folder(spark, "fact_load")
+    incoming = cleaning.clean(read_exports(spark, root), lineage=True)
+    loads.load_admissions_if_absent(target, incoming)
+    return loads.load_admissions_if_absent(target, incoming)
+
+
+def land_raw_exports(spark, root):
+    from cardiolake.sources.landing import land_raw_exports as land
+
+    return land(spark, root, run_folder(spark, "raw"))
+
+
+def lake_inventory(spark, root):
+    """Land the sources, run the cleaning job into a processed zone, then list the stored objects."""
+    from cardiolake.plans import loads
+    from cardiolake.sources import landing
+
+    lake = run_folder(spark, "lake")
+    landing.land_raw_exports(spark, root, f"{lake}/raw").collect()
+    try:
+        loads.run_clean_admissions(read_exports(spark, root), f"{lake}/processed/cleaned_admissions")
+    except loads.GateFailed as e:
+        import logging
+
+        logging.getLogger(__name__).warning("%s; processed zone left empty", e)
+    inv = landing.lake_inventory(spark, lake)
+    totals = landing.inventory_totals(inv).first()
+    import logging
+
+    logging.getLogger(__name__).info("%d objects, %.2f MB", totals["objects"], totals["total_mb"])
+    return inv

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
+def first_per_key(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
     """Keep the first row of each key under `order`.
 
     Planned as a ranked window with a row limit: Spark keeps the top row per key

@@ -21,7 +21,7 @@ from cardiolake.functions.measures import count_true, round_ratio, rows
 from cardiolake.functions.text import (clean_text, is_numeric, is_sentinel, to_flag,
                                        to_key, to_number, to_whole)
 from cardiolake.operators.impute import fill_with_medians, median_struct
-from cardiolake.operators.keys import latest_per_key
+from cardiolake.operators.keys import first_per_key
 from cardiolake.schema import (GENDER_CODES, LABS, LOCALITY_CODES, OUTCOME_CODES, RAW_FLAGS,
                                RENAMES, ROUTE_CODES, cleaned_columns)
 
@@ -37,7 +37,7 @@ def kept_lines(raw: DataFrame) -> DataFrame:
     admissions re-sent in later months collapse to one row.
     """
     keyed = raw.withColumn("sno_key", to_key("sno"))
-    return latest_per_key(keyed, "sno_key",
+    return first_per_key(keyed, "sno_key",
                           [F.desc("exported_at"), F.desc("source_file"), F.desc("source_line")])
 
 
@@ -65,7 +65,7 @@ def lab_columns() -> dict[str, Column]:
     return {c: to_number(c) for c in LABS}
 
 
-def typed_admissions(lines: DataFrame) -> DataFrame:
+def typed_admissions(lines: DataFrame, lineage: bool = False) -> DataFrame:
     """Per-line reading of kept lines: keys, dates, codes, whole numbers, flags, raw labs."""
     codes = code_columns()
     dated = D.resolve_dates(lines)
@@ -80,6 +80,7 @@ def typed_admissions(lines: DataFrame) -> DataFrame:
          codes["outcome"].alias("outcome")]
         + [e.alias(n) for n, e in flag_columns().items()]
         + [e.alias(n) for n, e in lab_columns().items()]
+        + (["source_file", "source_line"] if lineage else [])
     )
     return dated.select(*cols)
 
@@ -96,11 +97,15 @@ def derive_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def clean(raw: DataFrame) -> DataFrame:
-    """The cleaned admissions table: one typed row per serial number, labs imputed."""
-    typed = typed_admissions(kept_lines(raw))
+def clean(raw: DataFrame, lineage: bool = False) -> DataFrame:
+    """The cleaned admissions table: one typed row per serial number, labs imputed.
+
+    With `lineage`, the file and line of each row's export line are kept too.
+    """
+    typed = typed_admissions(kept_lines(raw), lineage)
     imputed = fill_with_medians(typed, LABS)
-    return derive_columns(imputed).select(*cleaned_columns())
+    extra = ["source_file", "source_line"] if lineage else []
+    return derive_columns(imputed).select(*cleaned_columns(), *extra)
 
 
 # --- step reports ---------------------------------------------------------------------------

@@ -231,3 +231,29 @@ REPORTS: dict[str, Callable[[DataFrame, DataFrame, DataFrame], DataFrame]] = {
     "stemi_cohorts": lambda f, p, d: stemi_cohorts(f, p),
     "los_percentiles": lambda f, p, d: los_percentiles(f),
 }
+
+
+def los_percentiles_approx(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Stay percentiles from a mergeable quantile sketch, for inputs too large for exact ones.
+
+    `percentile_approx` keeps a fixed-size summary per task instead of every
+    distinct value; each result is an observed stay whose rank is within
+    n / accuracy of the exact rank. Maximum and mean stay exact.
+    """
+    pos = fact.where(F.col("los_days") > 0)
+    agg = pos.agg(F.percentile_approx("los_days", [p for _, p in PERCENTILES], accuracy).alias("q"),
+                  F.max("los_days").alias("max_days"), mean("los_days", 1).alias("mean_days"))
+    return agg.select(*[F.col("q")[i].cast("double").alias(n) for i, (n, _) in enumerate(PERCENTILES)],
+                      "max_days", "mean_days")
+
+
+def distinct_patients_approx(cleaned: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """Admissions and an approximate distinct patient count per admission month.
+
+    HyperLogLog++ sketches merge across tasks, so no patient number is
+    shuffled; `rsd` is the relative standard deviation of the estimate.
+    """
+    return (cleaned.where(F.col("admission_date").isNotNull())
+            .groupBy(F.year("admission_date").alias("year"), F.month("admission_date").alias("month"))
+            .agg(rows().alias("admissions"), F.approx_count_distinct("mrd_no", rsd).alias("patients"))
+            .orderBy("year", "month"))
