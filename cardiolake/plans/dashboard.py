@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from cardiolake.functions.measures import count_true, exact_rate, mean, pct, round_ratio, rows
 from cardiolake.schema import DASHBOARD_CONDITIONS
 
-EXPIRED = F.col("outcome") == "Expired"
+
+def _expired() -> Column:
+    return F.col("outcome") == "Expired"
 
 
 def _dec(c: Column) -> Column:
@@ -29,7 +31,7 @@ def _cross_difference(d1: Column, n1: Column, d0: Column, n0: Column) -> Column:
 def headline_kpis(cleaned: DataFrame) -> DataFrame:
     return cleaned.agg(
         rows().alias("admissions"),
-        pct(EXPIRED, 2).alias("mortality_rate"),
+        pct(_expired(), 2).alias("mortality_rate"),
         count_true(F.col("stemi") == 1).alias("stemi_count"),
         pct(F.col("admission_type") == "Emergency", 2).alias("emergency_rate"),
         mean("los_days", 2).alias("avg_los"),
@@ -53,7 +55,7 @@ def cohort_kpis(cleaned: DataFrame, cohorts: dict[str, Column] | None = None) ->
     """Count and mortality per named cohort, all in one pass."""
     cohorts = cohorts or named_cohorts()
     wide = cleaned.agg(*[x for name, cond in cohorts.items() for x in (
-        count_true(cond).alias(f"{name}__n"), count_true(cond & EXPIRED).alias(f"{name}__d"))])
+        count_true(cond).alias(f"{name}__n"), count_true(cond & _expired()).alias(f"{name}__d"))])
     return wide.select(F.inline(F.array(*[
         F.struct(F.lit(name).alias("cohort"), F.col(f"{name}__n").alias("admissions"),
                  round_ratio(F.col(f"{name}__d"), F.col(f"{name}__n"), 2, 100).alias("mortality_rate"))
@@ -88,7 +90,7 @@ def month_over_month(cleaned: DataFrame) -> DataFrame:
 def outcomes_by_age(cleaned: DataFrame) -> DataFrame:
     return cleaned.groupBy("age_group").agg(
         count_true(F.col("outcome") == "Discharged").alias("discharged"),
-        count_true(EXPIRED).alias("expired"),
+        count_true(_expired()).alias("expired"),
         count_true(F.col("outcome") == "DAMA").alias("dama"))
 
 
@@ -105,7 +107,7 @@ def mortality_by_risk(cleaned: DataFrame) -> DataFrame:
     """Mortality by tier and by score in one grouping-sets aggregate."""
     g = (cleaned.groupingSets([["risk_category"], ["risk_score"]], "risk_category", "risk_score")
          .agg(F.grouping_id().alias("_gid"), rows().alias("admissions"),
-              count_true(EXPIRED).alias("deaths")))
+              count_true(_expired()).alias("deaths")))
     return g.select(
         F.when(F.col("_gid") == 1, "tier").otherwise("score").alias("level"),
         F.when(F.col("_gid") == 1, F.col("risk_category"))
@@ -117,7 +119,7 @@ def mortality_by_risk(cleaned: DataFrame) -> DataFrame:
 def locality_cards(cleaned: DataFrame) -> DataFrame:
     return cleaned.groupBy("locality").agg(
         rows().alias("admissions"),
-        pct(EXPIRED, 2).alias("mortality_rate"),
+        pct(_expired(), 2).alias("mortality_rate"),
         pct(F.col("outcome") == "DAMA", 2).alias("dama_rate"),
         pct(F.col("admission_type") == "Emergency", 2).alias("emergency_rate"),
         mean("los_days", 2).alias("avg_los"))
@@ -130,12 +132,12 @@ def cohort_detail(cleaned: DataFrame, tier: str = "Critical Risk") -> DataFrame:
 def mortality_vs_cohort(cleaned: DataFrame, by: str = "locality",
                         where: Column | None = None) -> DataFrame:
     """Segment mortality, the unfiltered whole-table baseline and their difference."""
-    base = cleaned.agg(count_true(EXPIRED).alias("d"), rows().alias("n"))
+    base = cleaned.agg(count_true(_expired()).alias("d"), rows().alias("n"))
     base_d = base.select("d").scalar()
     base_n = base.select("n").scalar()
     seg = cleaned if where is None else cleaned.where(where)
     g = seg.groupBy(F.col(by).cast("string").alias("segment")).agg(
-        rows().alias("admissions"), count_true(EXPIRED).alias("deaths"))
+        rows().alias("admissions"), count_true(_expired()).alias("deaths"))
     exact_diff = _cross_difference(F.col("deaths"), F.col("admissions"), base_d, base_n)
     return g.select("segment", "admissions",
                     round_ratio(F.col("deaths"), F.col("admissions"), 2, 100).alias("segment_rate"),
@@ -148,7 +150,7 @@ def _condition_stats(cleaned: DataFrame, conditions: list[str]) -> DataFrame:
     return (cleaned.select("outcome", "los_days", F.explode(labels).alias("condition"))
             .where(F.col("condition").isNotNull())
             .groupBy("condition")
-            .agg(rows().alias("admissions"), count_true(EXPIRED).alias("deaths"),
+            .agg(rows().alias("admissions"), count_true(_expired()).alias("deaths"),
                  mean("los_days", 2).alias("avg_los")))
 
 
@@ -167,7 +169,7 @@ def condition_dense_rank(cleaned: DataFrame, conditions: list[str] = DASHBOARD_C
 
 def condition_profile(cleaned: DataFrame, conditions: list[str] = DASHBOARD_CONDITIONS) -> DataFrame:
     """Rank, volume, mean stay and difference from the whole-table rate per condition."""
-    base = cleaned.agg(count_true(EXPIRED).alias("d"), rows().alias("n"))
+    base = cleaned.agg(count_true(_expired()).alias("d"), rows().alias("n"))
     base_d = base.select("d").scalar()
     base_n = base.select("n").scalar()
     s = _dense(_condition_stats(cleaned, conditions))

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from cardiolake.functions.measures import count_true, round_ratio, rows
 from cardiolake.schema import ALPHA
 
-EXPIRED = F.col("outcome") == "Expired"
+
+def _expired() -> Column:
+    return F.col("outcome") == "Expired"
 
 
 def _special(cls: str, method: str, *args: Column) -> Column:
@@ -44,7 +46,7 @@ def normal_two_sided(z: Column) -> Column:
 def contingency(cleaned: DataFrame, by: str = "locality") -> DataFrame:
     """Group × died counts over every observed group value, missing cells as 0."""
     rows_ = cleaned.where(F.col(by).isNotNull()).select(F.col(by).cast("string").alias("group_value"),
-                                                         F.coalesce(EXPIRED, F.lit(False)).alias("died"))
+                                                         F.coalesce(_expired(), F.lit(False)).alias("died"))
     counts = rows_.groupBy("group_value", "died").agg(rows().alias("count"))
     grid = (counts.select("group_value").distinct()
             .select("group_value", F.explode(F.array(F.lit(False), F.lit(True))).alias("died")))
@@ -103,7 +105,7 @@ CORRELATION_VARIABLES = ["ef", "creatinine", "age", "los_days", "risk_score"]
 def target_correlation(cleaned: DataFrame, variables: Sequence[str] = CORRELATION_VARIABLES,
                        threshold: float = 0.15) -> DataFrame:
     """Sample Pearson r of each variable with death over complete pairs, in one aggregate."""
-    death = F.when(EXPIRED, 1.0).otherwise(0.0)
+    death = F.when(_expired(), 1.0).otherwise(0.0)
     aggs = []
     for v in variables:
         x = F.col(v).cast("double")
@@ -119,7 +121,7 @@ def target_correlation(cleaned: DataFrame, variables: Sequence[str] = CORRELATIO
 
 def one_way_anova(cleaned: DataFrame, by: str = "age_group") -> DataFrame:
     """F test of death across the non-empty groups; each group's death rate beside it."""
-    death = F.when(EXPIRED, 1.0).otherwise(0.0)
+    death = F.when(_expired(), 1.0).otherwise(0.0)
     g = (cleaned.where(F.col(by).isNotNull()).groupBy(by)
          .agg(rows().alias("n"), F.avg(death).alias("m"), F.var_pop(death).alias("v")))
     allw = Window.partitionBy()
@@ -138,10 +140,10 @@ def one_way_anova(cleaned: DataFrame, by: str = "age_group") -> DataFrame:
 def odds_ratio(cleaned: DataFrame, by: str = "admission_type", exposed: str = "Emergency",
                unexposed: str = "OPD") -> DataFrame:
     g = cleaned.agg(
-        count_true((F.col(by) == exposed) & EXPIRED).alias("emergency_deaths"),
-        count_true((F.col(by) == exposed) & ~F.coalesce(EXPIRED, F.lit(False))).alias("emergency_survivors"),
-        count_true((F.col(by) == unexposed) & EXPIRED).alias("opd_deaths"),
-        count_true((F.col(by) == unexposed) & ~F.coalesce(EXPIRED, F.lit(False))).alias("opd_survivors"))
+        count_true((F.col(by) == exposed) & _expired()).alias("emergency_deaths"),
+        count_true((F.col(by) == exposed) & ~F.coalesce(_expired(), F.lit(False))).alias("emergency_survivors"),
+        count_true((F.col(by) == unexposed) & _expired()).alias("opd_deaths"),
+        count_true((F.col(by) == unexposed) & ~F.coalesce(_expired(), F.lit(False))).alias("opd_survivors"))
     a = F.try_divide(F.col("emergency_deaths").cast("double"), F.col("emergency_survivors"))
     b = F.try_divide(F.col("opd_deaths").cast("double"), F.col("opd_survivors"))
     return g.select("*", F.when(b != 0, F.try_divide(a, b)).alias("odds_ratio"))
