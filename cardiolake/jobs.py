@@ -28,9 +28,8 @@ def cleaned_from(spark: SparkSession, root: str) -> DataFrame:
     folder; every later job reads that table, so a report never recomputes the
     de-duplication and median passes, and lineage stays short.
     """
-    raw = read_exports(spark, root)
     key = fingerprint(spark, table_path(root, ADMISSIONS))
-    return materialize(spark, cleaning.clean(raw), "cleaned_admissions", key)
+    return materialize(spark, lambda: cleaning.clean(read_exports(spark, root)), "cleaned_admissions", key)
 
 
 def star_from(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:

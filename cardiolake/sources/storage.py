@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,8 +54,8 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def materialize(spark: SparkSession, df: DataFrame, name: str, key: str) -> DataFrame:
-    """Write df once under the shared checkpoint folder and read it back.
+def materialize(spark: SparkSession, build: Callable[[], DataFrame], name: str, key: str) -> DataFrame:
+    """Write the frame `build()` returns once under the shared checkpoint folder and read it back.
 
     The result lands in `<spark.checkpoint.dir>/<name>/<key>`; `key` should
     change whenever the inputs change (see `fingerprint`). A finished copy is
@@ -66,7 +67,7 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, key: str) -> Data
     final = f"{checkpoint_root(spark).rstrip('/')}/{name}/{key}"
     if not exists(spark, f"{final}/_SUCCESS"):
         staging = f"{final}.staging-{uuid.uuid4().hex}"
-        df.write.mode("overwrite").parquet(staging)
+        build().write.mode("overwrite").parquet(staging)
         if not rename(spark, staging, final):
             delete_own(spark, staging)
     return spark.read.parquet(final)
