@@ -29,10 +29,21 @@ def full_year(y: Column) -> Column:
             .otherwise(n))
 
 
+def days_in_month(y: Column, m: Column) -> Column:
+    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+    return (F.when(m == 2, F.when(leap, 29).otherwise(28))
+            .when(m.isin(4, 6, 9, 11), 30).otherwise(31))
+
+
 def make_date(y: Column, m: Column, d: Column) -> Column:
-    """A calendar date, or null when the parts do not form a real date."""
-    text = F.format_string("%04d-%02d-%02d", y, m.cast("int"), d.cast("int"))
-    return F.when(y.isNotNull() & m.isNotNull() & d.isNotNull(), text.try_cast("date"))
+    """A calendar date, or null when the parts do not form a real date.
+
+    The parts are checked arithmetically before the date is built, so an
+    impossible reading (30 February) costs no failed parse.
+    """
+    yi, mi, di = y.cast("int"), m.cast("int"), d.cast("int")
+    valid = (yi.between(1, 9999) & mi.between(1, 12) & (di >= 1) & (di <= days_in_month(yi, mi)))
+    return F.when(F.coalesce(valid, F.lit(False)), F.make_date(yi, mi, di))
 
 
 def _part(t: Column, pattern: str, i: int) -> Column:
@@ -85,37 +96,54 @@ def resolve_dates(df: DataFrame, doa: str = "doa", dod: str = "dod", label: str
 
     The admission date is the month-first reading when it falls in the labelled
     month, else the day-first reading; the discharge date is the month-first
-    reading when on or after admission, else the day-first one. Each reading is
-    computed once in its own projection, so the regular expressions run once
-    per row and later steps refer to them by name.
+    reading when on or after admission, else the day-first one.
+
+    Written as a few narrow projections: each text is trimmed and tested against
+    its pattern once, split into parts once, and every later step refers to those
+    parts by name, so no regular expression runs twice for a row.
     """
     base = df.columns
+    s0 = df.select(*base, F.trim(F.col(doa)).alias("_ta"), F.trim(F.col(dod)).alias("_td"),
+                   F.trim(F.col(label)).alias("_tl"))
+    shapes = []
+    for p in ("_a", "_d"):
+        t = F.col(f"_t{p[1]}")
+        shapes += [t.rlike(SLASH_PATTERN).alias(f"{p}_slash"), t.rlike(ISO_PATTERN).alias(f"{p}_iso_form"),
+                   F.split(t, "[/-]").alias(f"{p}_parts")]
+    s1 = s0.select(*base, *shapes, F.col("_tl").rlike(LABEL_PATTERN).alias("_l_form"),
+                   F.split(F.col("_tl"), "-").alias("_l_parts"))
     parts = []
-    for src, p in ((doa, "_a"), (dod, "_d")):
-        t = F.trim(F.col(src))
-        parts += [_part(t, SLASH_PATTERN, 1).alias(f"{p}1"), _part(t, SLASH_PATTERN, 2).alias(f"{p}2"),
-                  full_year(_part(t, SLASH_PATTERN, 3)).alias(f"{p}y"),
-                  _part(t, ISO_PATTERN, 1).cast("int").alias(f"{p}iy"),
-                  _part(t, ISO_PATTERN, 2).alias(f"{p}im"), _part(t, ISO_PATTERN, 3).alias(f"{p}id")]
-    s0 = df.select(*base, *parts, label_month(label).alias("_label"))
+    for p in ("_a", "_d"):
+        slash, iso, arr = F.col(f"{p}_slash"), F.col(f"{p}_iso_form"), F.col(f"{p}_parts")
+        parts += [F.when(slash, arr[0].cast("int")).alias(f"{p}1"), F.when(slash, arr[1].cast("int")).alias(f"{p}2"),
+                  F.when(slash, arr[2]).alias(f"{p}yt"),
+                  F.when(iso, arr[0].cast("int")).alias(f"{p}iy"), F.when(iso, arr[1].cast("int")).alias(f"{p}im"),
+                  F.when(iso, arr[2].cast("int")).alias(f"{p}id")]
+    names = F.create_map(*[x for i, m in enumerate(MONTH_ABBREVIATIONS) for x in (F.lit(m), F.lit(i + 1))])
+    s2 = s1.select(*base, *parts,
+                   F.when(F.col("_l_form"), F.try_element_at(names, F.lower(F.col("_l_parts")[0]))).alias("_lm"),
+                   F.when(F.col("_l_form"), F.col("_l_parts")[1]).alias("_lyt"))
+    s3 = s2.select(*base, *[c for p in ("_a", "_d") for c in (f"{p}1", f"{p}2", f"{p}iy", f"{p}im", f"{p}id")],
+                   full_year(F.col("_ayt")).alias("_ay"), full_year(F.col("_dyt")).alias("_dy"),
+                   "_lm", full_year(F.col("_lyt")).alias("_ly"))
     readings = []
     for p in ("_a", "_d"):
         a, b, y = F.col(f"{p}1"), F.col(f"{p}2"), F.col(f"{p}y")
         readings += [make_date(y, a, b).alias(f"{p}_md"), make_date(y, b, a).alias(f"{p}_dm"),
                      make_date(F.col(f"{p}iy"), F.col(f"{p}im"), F.col(f"{p}id")).alias(f"{p}_iso")]
-    s1 = s0.select(*base, *readings, "_label")
-    s2 = s1.select(*base, "_label",
+    s4 = s3.select(*base, *readings, make_date(F.col("_ly"), F.col("_lm"), F.lit(1)).alias("_label"))
+    s5 = s4.select(*base, "_label",
                    F.coalesce("_a_iso", "_a_md", "_a_dm").alias("_a_mf"),
                    F.coalesce("_a_iso", "_a_dm", "_a_md").alias("_a_df"),
                    F.coalesce("_d_iso", "_d_md", "_d_dm").alias("_d_mf"),
                    F.coalesce("_d_iso", "_d_dm", "_d_md").alias("_d_df"))
     direct = F.coalesce(F.trunc("_a_mf", "month") == F.col("_label"), F.lit(False))
-    s3 = s2.select(*base, "_d_mf", "_d_df", direct.alias("admission_direct"),
+    s6 = s5.select(*base, "_d_mf", "_d_df", direct.alias("admission_direct"),
                    F.when(direct, F.col("_a_mf")).otherwise(F.col("_a_df")).alias("admission_date"))
     discharge = (F.when(F.col("admission_date").isNotNull() & (F.col("_d_mf") >= F.col("admission_date")),
                         F.col("_d_mf")).otherwise(F.col("_d_df")))
     extra = ["admission_direct"] if keep_direct else []
-    return s3.select(*base, "admission_date", *extra, discharge.alias("discharge_date"))
+    return s6.select(*base, "admission_date", *extra, discharge.alias("discharge_date"))
 
 
 def admission_direct(doa: Column | str, label: Column | str) -> Column:

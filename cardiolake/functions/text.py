@@ -31,15 +31,25 @@ def is_sentinel(c: Column | str) -> Column:
     return F.upper(F.trim(col_of(c))) == F.lit(EMPTY_SENTINEL)
 
 
+def _numeric_chars(t: Column) -> Column:
+    """Only digits, sign and point, and not empty: a cheap pre-check before any parse."""
+    return (F.length(t) > 0) & (F.length(F.translate(t, "0123456789.+-", "")) == 0)
+
+
 def is_numeric(c: Column | str) -> Column:
     """Null-safe test that a text reads as a plain decimal number."""
-    return F.coalesce(F.trim(col_of(c)).rlike(NUMERIC_PATTERN), F.lit(False))
+    return to_number(c).isNotNull()
 
 
 def to_number(c: Column | str) -> Column:
-    """Decimal text to double; sentinels, NaN, units, free text and nulls become null."""
+    """Decimal text to double; sentinels, NaN, units, free text and nulls become null.
+
+    Only texts made of digits, signs and points reach the parse, and among those
+    the parse accepts exactly the plain decimal forms (`12`, `12.5`, `-3`, `.5`);
+    exponents, `NaN`, `Infinity` and unit suffixes never get that far.
+    """
     t = F.trim(col_of(c))
-    return F.when(is_numeric(t), t.cast("double"))
+    return F.when(_numeric_chars(t), t.try_cast("double"))
 
 
 def to_whole(c: Column | str) -> Column:
@@ -48,8 +58,15 @@ def to_whole(c: Column | str) -> Column:
 
 
 def to_flag(c: Column | str) -> Column:
-    """A 0/1 flag: 1 exactly when the text is a number of at least 1, junk and null are 0."""
-    return F.when(F.coalesce(to_number(c) >= 1, F.lit(False)), F.lit(1)).otherwise(F.lit(0))
+    """A 0/1 flag: 1 exactly when the text is a number of at least 1, junk and null are 0.
+
+    The texts "0" and "1", nearly every value, are answered by an equality test;
+    only the rest are read as numbers. This keeps a projection of dozens of
+    flags small enough for the JIT compiler.
+    """
+    x = col_of(c)
+    slow = F.when(F.coalesce(to_number(x) >= 1, F.lit(False)), F.lit(1)).otherwise(F.lit(0))
+    return F.when(x == "0", F.lit(0)).when(x == "1", F.lit(1)).otherwise(slow)
 
 
 def to_key(c: Column | str) -> Column:

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 def first_per_key(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
     """Keep the first row of each key under `order`.
 
-    Planned as a ranked window with a row limit: Spark keeps the top row per key
-    in each map task before the shuffle and again after it, so repeated rows are
-    collapsed map-side. Meant for keys with few rows each (serial numbers).
+    Meant for keys with few rows each (serial numbers, export lines): the rows
+    are hash-partitioned on the key first, so the map side only hashes and
+    writes, and each reducer sorts its own share and keeps the top row per key
+    (a ranked window with a row limit). A map-side top-1 would need a full sort
+    of the input to remove a few repeats.
     """
     w = Window.partitionBy(key).orderBy(*order)
-    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    return (df.repartition(key).withColumn("_rank", F.row_number().over(w))
+            .where(F.col("_rank") == 1).drop("_rank"))
 
 
 def pick_per_key(df: DataFrame, key: str, order: Column, columns: Sequence[str],
