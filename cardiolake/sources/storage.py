@@ -25,10 +25,16 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A short hash of the names, sizes and modification times of the files under path."""
-    files = sorted((r.path, r.size_bytes, str(r.modified_at))
-                   for r in list_objects(spark, path).collect())
-    return hashlib.sha1(repr(files).encode()).hexdigest()[:16]
+    """A short key that changes when any file under path is added, removed, resized or touched.
+
+    Folded on the cluster (file count and an XOR of per-file hashes of name,
+    size and modification time), so even a listing of millions of files never
+    passes through the driver.
+    """
+    r = list_objects(spark, path).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.bit_xor(F.xxhash64("path", "size_bytes", "modified_at")).alias("h")).first()
+    return hashlib.sha1(f"{r['n']}:{r['h']}".encode()).hexdigest()[:16]
 
 
 def _hadoop_path(spark: SparkSession, path: str):

@@ -55,3 +55,22 @@ def test_insert_if_absent_keeps_existing_and_first_incoming(spark, scratch):
     assert after == {1: 40, 2: 41, 3: 50}
     again = load_admissions_if_absent(target, twice)
     assert again.count() == 3
+
+
+def test_csv_headings_fallback_and_typed_round_trip(spark, data_dir, scratch):
+    from cardiolake.plans import cleaning
+    from cardiolake.sources import csv
+
+    assert [csv.normalise_heading(h) for h in ["MRD No.", "SMOKING ", "D.O.A", "TYPE OF ADMISSION-EMERGENCY/OPD",
+                                               "duration of intensive unit stay", "month year"]] == \
+        ["mrd_no", "smoking", "doa", "type_of_admission_emergency_opd", "duration_of_intensive_unit_stay", "month_year"]
+    raw = spark.read.parquet(f"{data_dir}/odd/admission_exports.parquet")
+    headed = raw.withColumnsRenamed({"mrd_no": "MRD No.", "smoking": "SMOKING ", "doa": "D.O.A"})
+    headed.write.option("header", True).csv(f"{scratch}/exports_csv")
+    back = csv.read_raw_csv(spark, f"{scratch}/missing", fallback=f"{scratch}/exports_csv")
+    assert back.columns == raw.columns
+    cleaned = cleaning.clean(raw)
+    assert csv.write_cleaned_csv(cleaned, f"{scratch}/cleaned_csv", f"{scratch}/cleaned_mirror")
+    typed = csv.read_cleaned_csv(spark, f"{scratch}/cleaned_mirror")
+    assert typed.schema == csv.cleaned_schema()
+    assert typed.exceptAll(cleaned).count() == 0 and cleaned.exceptAll(typed).count() == 0
