@@ -86,13 +86,12 @@ def derive_risk(spark, root):
 
 
 def cleaning_summary(spark, root):
-    raw = read_exports(spark, root)
-    return cleaning.cleaning_summary(raw, cleaning.clean(raw))
+    return cleaning.cleaning_summary(read_exports(spark, root), cleaned_from(spark, root))
 
 
 def cleaning_gate(spark, root):
     raw = read_exports(spark, root)
-    return quality.cleaning_gate(cleaning.clean(raw), cleaning.kept_lines(raw))
+    return quality.cleaning_gate(cleaned_from(spark, root), cleaning.kept_lines(raw))
 
 
 # --- warehouse star ---------------------------------------------------------------------------
@@ -287,8 +286,7 @@ def measured_summary(spark, root):
 
 
 def eda_profile_report(spark, root):
-    raw = read_exports(spark, root)
-    return profiling.eda_profile_report(raw, cleaning.clean(raw))
+    return profiling.eda_profile_report(read_exports(spark, root), cleaned_from(spark, root))
 
 
 # --- statistics --------------------------------------------------------------------------------

@@ -112,7 +112,8 @@ def clean(raw: DataFrame, lineage: bool = False) -> DataFrame:
 
 def repair_dates(raw: DataFrame) -> DataFrame:
     """Resolved dates for every distinct export line."""
-    lines = distinct_lines(raw).select("source_file", "source_line", "doa", "dod", "month_year")
+    # copies of a line are identical, so only the columns the dates need are de-duplicated
+    lines = distinct_lines(raw.select("source_file", "source_line", "doa", "dod", "month_year"))
     return D.resolve_dates(lines, keep_direct=True).select(
         "source_file", "source_line", "admission_date", "admission_direct", "discharge_date")
 
