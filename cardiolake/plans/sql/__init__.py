@@ -23,12 +23,16 @@ def names() -> list[str]:
                   if p.name.endswith(".sql") and p.name != BASE)
 
 
-def reference_sql(name: str) -> str:
-    """The full statement for one query: the shared base followed by its select."""
+def with_base(body: str) -> str:
+    """A select over the shared cleaned-admissions and star expressions."""
     base = "\n".join(l for l in _text(BASE).splitlines() if not l.startswith("--"))
-    body = "\n".join(l for l in _text(f"{name}.sql").splitlines() if not l.startswith("--"))
     return f"WITH {base}\n{body}"
 
 
+def reference_sql(name: str) -> str:
+    """The full statement for one query: the shared base followed by its select."""
+    return with_base("\n".join(l for l in _text(f"{name}.sql").splitlines() if not l.startswith("--")))
+
+
 def all_reference_sql() -> dict[str, str]:
     return {n: reference_sql(n) for n in names()}
