@@ -12,7 +12,6 @@ from tests.rows import RAW_SCHEMA, export_lines
 def write_file(spark, lines, folder, name):
     export_lines(spark, lines).coalesce(1).write.mode("overwrite").parquet(f"{folder}/_tmp_{name}")
     import glob
-    import os
     import shutil
 
     part = glob.glob(f"{folder}/_tmp_{name}/*.parquet")[0]
