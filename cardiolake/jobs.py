@@ -28,10 +28,25 @@ def cleaned_from(spark: SparkSession, root: str) -> DataFrame:
     folder; every later job reads that table, so a report never recomputes the
     de-duplication and median passes, and lineage stays short.
     """
-    key = fingerprint(spark, table_path(root, ADMISSIONS))
+    key = f"{fingerprint(spark, table_path(root, ADMISSIONS))}-{cleaning_code_version()}"
     return materialize(spark, lambda: cleaning.clean(read_exports(spark, root)), "cleaned_admissions", key)
 
 
+def cleaning_code_version() -> str:
+    """A hash of the code that defines the cleaned table, so a stored copy made by other
+    cleaning rules is never reused."""
+    import hashlib
+    from pathlib import Path
+
+    package = Path(__file__).parent
+    files = (sorted((package / "functions").glob("*.py")) + sorted((package / "operators").glob("*.py"))
+             + [package / "schema.py", package / "plans" / "cleaning.py"])
+    digest = hashlib.sha1()
+    for f in files:
+        digest.update(f.read_bytes())
+    return digest.hexdigest()[:12]
+
+
 def star_from(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(fact_admissions, dim_patient_first, dim_date) over the cleaned admissions."""
     c = cleaned_from(spark, root)
