@@ -43,21 +43,26 @@ def line_facts(lines: DataFrame) -> DataFrame:
 
 
 def _corrections(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    batch = pd.concat(list(pdfs), ignore_index=True)
-    order = ["exported_at", "source_file", "source_line"]
-    best = batch.sort_values(order, ascending=False, na_position="first").iloc[0]
+    """Emit -1/+1 corrections when a line newer than the stored one arrives for this admission."""
+    best = None
+    for pdf in pdfs:
+        for line in pdf.itertuples(index=False):
+            rank = (pd.Timestamp(line.exported_at), line.source_file, int(line.source_line))
+            if best is None or rank > best[0]:
+                best = (rank, line)
+    if best is None:
+        return
+    rank, line = best
+    year = None if pd.isna(line.year) else int(line.year)
+    month = None if pd.isna(line.month) else int(line.month)
     rows = []
     if state.exists:
         old = state.get
-        old_rank = (pd.Timestamp(old[0]), old[1], old[2])
-        new_rank = (pd.Timestamp(best["exported_at"]), best["source_file"], best["source_line"])
-        if new_rank <= old_rank:
+        if rank <= (pd.Timestamp(old[0]), old[1], int(old[2])):
             return
         rows.append((old[3], old[4], -1, -int(old[5])))
-    rows.append((best["year"], best["month"], 1, int(best["expired"])))
-    state.update((best["exported_at"], best["source_file"], int(best["source_line"]),
-                  None if pd.isna(best["year"]) else int(best["year"]),
-                  None if pd.isna(best["month"]) else int(best["month"]), int(best["expired"])))
+    rows.append((year, month, 1, int(line.expired)))
+    state.update((rank[0].to_pydatetime(), rank[1], rank[2], year, month, int(line.expired)))
     out = pd.DataFrame(rows, columns=["year", "month", "d_admissions", "d_deaths"])
     out["year"] = out["year"].astype("Int32")
     out["month"] = out["month"].astype("Int32")
