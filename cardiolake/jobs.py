@@ -450,3 +450,13 @@ def lake_inventory(spark, root):
 
     logging.getLogger(__name__).info("%d objects, %.2f MB", totals["objects"], totals["total_mb"])
     return inv
+
+
+def histogram_notes(spark, root):
+    """Figures shown beside the histograms: age mean and median, count and maximum of long stays."""
+    return profiling.histogram_notes(cleaned_from(spark, root))
+
+
+def first_rows(spark, root):
+    """The first five raw export lines in landing order (file, then line), as shown beside the overview."""
+    return profiling.first_rows(read_exports(spark, root))
