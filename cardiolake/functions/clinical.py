@@ -29,12 +29,6 @@ def age_group(age: Column | str) -> Column:
     return out
 
 
-def flag_is(c: Column | str) -> Column:
-    """A 0/1 or boolean flag as a null-safe boolean."""
-    x = col_of(c)
-    return F.coalesce(x.cast("boolean"), F.lit(False))
-
-
 def risk_score(diabetes: Column | str, hypertension: Column | str, cad: Column | str,
                ckd: Column | str, ef: Column | str, creatinine: Column | str) -> Column:
     """diabetes + hypertension + cad + ckd + (ef < 40) + (creatinine > 1.5), 0..6."""

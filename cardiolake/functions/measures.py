@@ -39,11 +39,6 @@ def exact_rate(num: Column | str, den: Column | str) -> Column:
     return col_of(num).cast("decimal(19,0)") / col_of(den).cast("decimal(19,0)")
 
 
-def round_half_up(x: Column | str, k: int) -> Column:
-    """Round a double half away from zero, as its shortest decimal text reads."""
-    return F.round(col_of(x).cast("double"), k)
-
-
 def rows() -> Column:
     """Row count of a group (0 on an empty input)."""
     return F.count(F.lit(1))

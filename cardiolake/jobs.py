@@ -16,10 +16,6 @@ from cardiolake.sources.storage import fingerprint, materialize
 from cardiolake.sources.tables import ADMISSIONS, read_exports, table_path
 
 
-def raw_exports(spark: SparkSession, root: str) -> DataFrame:
-    return read_exports(spark, root)
-
-
 def cleaned_from(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned admissions of the raw exports under root, stored once and reused.
 

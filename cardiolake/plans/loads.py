@@ -108,12 +108,6 @@ def build_mart_models(cleaned: DataFrame, out: str) -> DataFrame:
     return spark.createDataFrame(counts, "model string, materialization string, rows bigint")
 
 
-def read_models(spark: SparkSession, out: str, cleaned: DataFrame) -> dict[str, DataFrame]:
-    models = {m: spark.read.parquet(posixpath.join(out, m)) for m in MODEL_ORDER[1:]}
-    models["stg_admissions"] = marts.stg_admissions(cleaned)
-    return models
-
-
 DEFAULT_REPORTS = list(reports.REPORTS)
 
 
@@ -146,11 +140,6 @@ def dashboard_refresh(cleaned: DataFrame, out: str) -> DataFrame:
     return spark.createDataFrame(listed, "measure string, rows bigint")
 
 
-def first_load_order(raw: DataFrame) -> DataFrame:
-    """Cleaned admissions with the file and line of the export line each row came from."""
-    return cleaning.clean(raw, lineage=True)
-
-
 def load_admissions_if_absent(target: str, incoming: DataFrame) -> DataFrame:
     """Append incoming cleaned admissions to the fact table at target, keeping existing keys.
 

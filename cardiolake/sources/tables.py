@@ -28,14 +28,6 @@ def read_exports(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, ADMISSIONS)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite a Parquet table."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named in `spark.checkpoint.dir` for lineage cuts and job state.
 
