@@ -18,7 +18,7 @@ def _text(name: str) -> str:
 
 
 def names() -> list[str]:
-    """Queries with a reference statement."""
+    """Queries with a SQL statement."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
                   if p.name.endswith(".sql") and p.name != BASE)
 
@@ -29,10 +29,10 @@ def with_base(body: str) -> str:
     return f"WITH {base}\n{body}"
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The full statement for one query: the shared base followed by its select."""
     return with_base("\n".join(l for l in _text(f"{name}.sql").splitlines() if not l.startswith("--")))
 
 
-def all_reference_sql() -> dict[str, str]:
-    return {n: reference_sql(n) for n in names()}
+def all_expected_sql() -> dict[str, str]:
+    return {n: expected_sql(n) for n in names()}

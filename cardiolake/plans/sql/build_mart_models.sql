@@ -1,4 +1,4 @@
--- build_mart_models: reference result over the cleaned admissions and star (see cleaned_admissions.sql)
+-- build_mart_models: expected result over the cleaned admissions and star (see cleaned_admissions.sql)
 SELECT 'stg_admissions' AS model, 'view' AS materialization, (SELECT count(*) FROM stg) AS rows
 UNION ALL SELECT 'mart_dim_patient_latest', 'table', (SELECT count(*) FROM m_patient)
 UNION ALL SELECT 'mart_dim_date', 'table', (SELECT count(*) FROM dates)

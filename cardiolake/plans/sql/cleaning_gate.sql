@@ -1,4 +1,4 @@
--- cleaning_gate: reference result over the cleaned admissions and star (see cleaned_admissions.sql)
+-- cleaning_gate: expected result over the cleaned admissions and star (see cleaned_admissions.sql)
 SELECT 'row_count' AS rule, count(*) = (SELECT count(DISTINCT sno_key) FROM kept) AS passed, CAST(count(*) AS VARCHAR) AS observed, CAST((SELECT count(DISTINCT sno_key) FROM kept) AS VARCHAR) AS expected FROM cleaned
 UNION ALL SELECT 'outcome_counts', o = e, o, e FROM (SELECT concat_ws('/', count(*) FILTER (WHERE outcome = 'Discharged'), count(*) FILTER (WHERE outcome = 'Expired'), count(*) FILTER (WHERE outcome = 'DAMA')) AS o FROM cleaned), (SELECT concat_ws('/', count(*) FILTER (WHERE upper(trim(outcome)) = 'DISCHARGE'), count(*) FILTER (WHERE upper(trim(outcome)) = 'EXPIRY'), count(*) FILTER (WHERE upper(trim(outcome)) = 'DAMA')) AS e FROM kept)
 UNION ALL SELECT 'no_nulls_outcome', count(*) FILTER (WHERE outcome IS NULL) = 0, CAST(count(*) FILTER (WHERE outcome IS NULL) AS VARCHAR), '0' FROM cleaned

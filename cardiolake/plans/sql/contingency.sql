@@ -1,4 +1,4 @@
--- contingency: reference result over the cleaned admissions and star (see cleaned_admissions.sql)
+-- contingency: expected result over the cleaned admissions and star (see cleaned_admissions.sql)
 SELECT g.group_value, g.died, coalesce(c.count, 0) AS count,
     100.0 * sum(CASE WHEN g.died THEN coalesce(c.count, 0) ELSE 0 END) OVER (PARTITION BY g.group_value)
           / sum(coalesce(c.count, 0)) OVER (PARTITION BY g.group_value) AS group_rate

@@ -1,4 +1,4 @@
--- cramers_v: reference result over the cleaned admissions and star (see cleaned_admissions.sql)
+-- cramers_v: expected result over the cleaned admissions and star (see cleaned_admissions.sql)
 SELECT 'locality' AS grouping,
        CASE WHEN least(r, 2) > 1 THEN sqrt(stat / ((SELECT count(*) FROM cleaned) * (least(r, 2) - 1))) END AS v
 FROM (SELECT max(r) AS r,

@@ -1,4 +1,4 @@
--- dashboard_refresh: reference result over the cleaned admissions and star (see cleaned_admissions.sql)
+-- dashboard_refresh: expected result over the cleaned admissions and star (see cleaned_admissions.sql)
 SELECT 'headline_kpis' AS measure, CAST(1 AS BIGINT) AS rows
 UNION ALL SELECT 'cohort_kpis', 6
 UNION ALL SELECT 'monthly_trend', (SELECT count(*) FROM (SELECT year(admission_date), month(admission_date) FROM cleaned WHERE admission_date IS NOT NULL GROUP BY 1, 2))

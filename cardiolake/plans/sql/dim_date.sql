@@ -1,2 +1,2 @@
--- dim_date: reference result over the cleaned admissions and star (see cleaned_admissions.sql)
+-- dim_date: expected result over the cleaned admissions and star (see cleaned_admissions.sql)
 SELECT * FROM dates

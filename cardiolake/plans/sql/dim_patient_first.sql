@@ -1,2 +1,2 @@
--- dim_patient_first: reference result over the cleaned admissions and star (see cleaned_admissions.sql)
+-- dim_patient_first: expected result over the cleaned admissions and star (see cleaned_admissions.sql)
 SELECT mrd_no, age, age_group, gender, locality FROM patient

@@ -1,4 +1,4 @@
--- histogram: reference result over the raw exports and the cleaned admissions
+-- histogram: expected result over the raw exports and the cleaned admissions
 SELECT e.series, CAST(e.bin AS INTEGER) AS bin, e.lo + (e.bin - 1) * e.w AS bin_low,
        CASE WHEN e.bin = e.nb THEN e.hi ELSE e.lo + e.bin * e.w END AS bin_high, coalesce(c.count, 0) AS count
 FROM (SELECT series, lo, hi, w, nb, unnest(range(1, nb + 1)) AS bin

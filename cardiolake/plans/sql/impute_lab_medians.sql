@@ -1,2 +1,2 @@
--- impute_lab_medians: reference result over the cleaned admissions and star (see cleaned_admissions.sql)
+-- impute_lab_medians: expected result over the cleaned admissions and star (see cleaned_admissions.sql)
 SELECT sno, hb, tlc, platelets, glucose, urea, creatinine, bnp, ef FROM cleaned

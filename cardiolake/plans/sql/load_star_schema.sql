@@ -1,4 +1,4 @@
--- load_star_schema: reference result over the cleaned admissions and star (see cleaned_admissions.sql)
+-- load_star_schema: expected result over the cleaned admissions and star (see cleaned_admissions.sql)
 SELECT 'dim_patient_first' AS table_name, (SELECT count(*) FROM patient) AS rows, CAST(NULL AS BIGINT) AS discharged, CAST(NULL AS BIGINT) AS expired, CAST(NULL AS BIGINT) AS dama, CAST(NULL AS BIGINT) AS orphan_patients, CAST(NULL AS BIGINT) AS orphan_dates
 UNION ALL SELECT 'dim_date', (SELECT count(*) FROM dates), CAST(NULL AS BIGINT), CAST(NULL AS BIGINT), CAST(NULL AS BIGINT), CAST(NULL AS BIGINT), CAST(NULL AS BIGINT)
 UNION ALL SELECT 'fact_admissions', count(*), count(*) FILTER (WHERE outcome = 'Discharged'), count(*) FILTER (WHERE outcome = 'Expired'),

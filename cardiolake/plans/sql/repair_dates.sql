@@ -1,4 +1,4 @@
--- repair_dates: reference result over the raw exports and the cleaned admissions
+-- repair_dates: expected result over the raw exports and the cleaned admissions
 SELECT source_file, source_line, adm AS admission_date, admission_direct,
        CASE WHEN adm IS NOT NULL AND d_mf >= adm THEN d_mf ELSE d_df END AS discharge_date
 FROM (WITH r_lines AS (SELECT DISTINCT source_file, source_line, doa, dod, month_year FROM admission_exports),

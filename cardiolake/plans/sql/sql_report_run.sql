@@ -1,4 +1,4 @@
--- sql_report_run: reference result over the cleaned admissions and star (see cleaned_admissions.sql)
+-- sql_report_run: expected result over the cleaned admissions and star (see cleaned_admissions.sql)
 SELECT 'scorecard' AS report, CAST(1 AS INTEGER) AS position, CAST(1 AS BIGINT) AS rows
 UNION ALL SELECT 'locality_outcomes' AS report, CAST(2 AS INTEGER) AS position, (SELECT count(*) FROM (SELECT p.locality FROM fact f JOIN patient p ON f.mrd_no = p.mrd_no GROUP BY 1)) AS rows
 UNION ALL SELECT 'age_group_mortality' AS report, CAST(3 AS INTEGER) AS position, (SELECT count(*) FROM (SELECT p.age_group FROM fact f JOIN patient p ON f.mrd_no = p.mrd_no GROUP BY 1)) AS rows

@@ -1,4 +1,4 @@
--- threshold_outliers: reference result over the raw exports and the cleaned admissions
+-- threshold_outliers: expected result over the raw exports and the cleaned admissions
 SELECT column_name, outliers, examples FROM (
     SELECT column_name,
            count(*) FILTER (WHERE coalesce(v < lo OR v > hi, false)) AS outliers,

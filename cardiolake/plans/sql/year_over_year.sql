@@ -1,4 +1,4 @@
--- year_over_year: reference result over the cleaned admissions and star (see cleaned_admissions.sql)
+-- year_over_year: expected result over the cleaned admissions and star (see cleaned_admissions.sql)
 SELECT year, month_name, month_num, admissions, stemi_cases,
     lag(admissions) OVER (PARTITION BY month_num ORDER BY year) AS prev_year_count,
     admissions - lag(admissions) OVER (PARTITION BY month_num ORDER BY year) AS yoy_change

@@ -136,9 +136,9 @@ OUTLIER_LIMITS = [
 NUMERIC_SUMMARY_COLUMNS = [("age", "age"), ("los_days", "duration_of_stay"), ("ef", "ef"),
                            ("creatinine", "creatinine"), ("glucose", "glucose"), ("hb", "hb")]
 
-# Expectations measured on the original 15,757-row hospital export; a preset
-# for that dataset, never a default for others.
-REFERENCE_PRESET = {
+# Expectations measured on the original 15,757-row hospital export. The quality
+# jobs use them unless given others; any other dataset needs its own.
+ORIGINAL_EXPORT_PRESET = {
     "row_count": 15757,
     "patient_count": 12244,
     "death_count": 1105,

@@ -1,4 +1,4 @@
-"""Every job with a reference statement agrees with DuckDB running that statement
+"""Every job with a SQL statement agrees with DuckDB running that statement
 over the same Parquet tables, on a small scale and on the copy with odd rows
 (nulls, repeated rows, repeated keys)."""
 
@@ -12,7 +12,7 @@ import duckdb
 import pytest
 
 from cardiolake import jobs
-from cardiolake.plans.sql import names, reference_sql
+from cardiolake.plans.sql import names, expected_sql
 
 TABLES = ["admission_exports", "mortality_exports", "pollution_daily", "column_headings"]
 
@@ -47,10 +47,10 @@ def dataset(request, data_dir):
 
 
 @pytest.mark.parametrize("name", names())
-def test_job_matches_reference(spark, dataset, name):
+def test_job_matches_expected_sql(spark, dataset, name):
     root, con = dataset
     got = getattr(jobs, name)(spark, root)
-    want = con.execute(reference_sql(name)).fetchall()
+    want = con.execute(expected_sql(name)).fetchall()
     assert got.columns == [d[0] for d in con.description]
     assert _rows(got.collect()) == _rows(want)
 
