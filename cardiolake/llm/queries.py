@@ -73,7 +73,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of all documents; a fifth of the labels is held out of training."""
     docs = read_table(spark, root, "documents").select("doc_id", "text").withColumn("held_out", fold(5) == 0)
     labels = read_table(spark, root, "labels").select("doc_id", "toxic")
-    model = learn_toxicity(docs.where("not held_out").join(labels, "doc_id"))
+    model = learn_toxicity(docs.drop("held_out"), labels.where(fold(5) != 0))
     return score_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted")
 
 

@@ -10,7 +10,6 @@ scores like that word.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -81,18 +80,25 @@ def train(texts: list[str], toxic: np.ndarray, importance: np.ndarray, dimension
     cut that gets most of the corpus right, where a text counts for as many
     rows as its `importance` says.
     """
-    bags = [Counter(WORD.findall(t.lower())) for t in texts]
-    common = Counter(w for b in bags for w in b)
-    number = {w: i for i, w in enumerate(sorted(w for w, n in common.items() if n >= least))}
+    every: dict[str, int] = {}
+    bags = []
+    for text in texts:
+        found = WORD.findall(text.lower())
+        bags.append(np.unique(np.fromiter((every.setdefault(w, len(every)) for w in found), np.int64), return_counts=True))
+    rows = np.repeat(np.arange(len(bags)), [len(w) for w, _ in bags])
+    columns, times = (np.concatenate(x) if bags else np.empty(0, np.int64) for x in (zip(*bags, strict=True) if bags else ((), ())))
+    common = np.bincount(columns, minlength=len(every)) >= least
+    number = [w for w, keep in zip(every, common.tolist(), strict=True) if keep]
+    every.clear()
     held = np.arange(len(texts)) % 5 == 4
     if not number or any(len(np.unique(toxic[part])) < 2 for part in (held, ~held)):
         share = float(np.average(toxic, weights=importance)) if len(toxic) else 0.0
         share = min(max(share, 1e-3), 1 - 1e-3)
         return ToxicityModel(np.zeros(BUCKETS), float(np.log(share / (1 - share))))
-    entries = [(i, number[w], n / b.total()) for i, b in enumerate(bags) for w, n in b.items() if w in number]
-    rows, columns, shares = (np.array(x) for x in zip(*entries, strict=True))
-    docs = _Averages(rows, columns, shares, (len(texts), len(number)))
-    grams, owners = _subwords(list(number))
+    shares = times / np.bincount(rows, times)[rows]
+    known = common[columns]
+    docs = _Averages(rows[known], np.cumsum(common)[columns[known]] - 1, shares[known], (len(texts), len(number)))
+    grams, owners = _subwords(number)
     words = _Averages(owners, grams, 1 / np.bincount(owners)[owners], (len(number), BUCKETS))
 
     vectors = np.zeros((BUCKETS, dimensions))
@@ -140,21 +146,22 @@ def toxic_chance(text: str | None, model: ToxicityModel, known: _WordScores) ->
     return float(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
 
 
-def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id",
+def learn_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id",
                    per_label: int = 3000) -> ToxicityModel:
-    """Train on about `per_label` texts of each label 0 and 1 (the bound of the training sample).
+    """Train on the texts of about `per_label` labels of each kind, 0 and 1 (the bound of the training sample).
 
-    Rows without a text or with another label teach nothing. With texts of one
+    Labels without a text and other labels teach nothing. With texts of one
     label only, every score is that label's share.
     """
-    usable = labelled.where(F.col(text).isNotNull() & F.col(label).isin(0, 1))
-    totals = {r[0]: r[1] for r in usable.groupBy(label).count().collect()}
-    rows = (sample_per_label(usable, label, key, per_label)
-            .select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"), F.col(text).alias("text"))
+    usable = labels.where(F.col(label).isin(0, 1)).select(F.col(key), F.col(label).cast("int").alias("__label"))
+    totals = {r[0]: r[1] for r in usable.groupBy("__label").count().collect()}
+    drawn = F.broadcast(sample_per_label(usable, "__label", key, per_label))  # its size is bounded
+    rows = (docs.where(F.col(text).isNotNull()).join(drawn, key)
+            .select(F.col(key).alias("key"), F.col("__label").alias("label"), F.col(text).alias("text"))
             .toPandas().sort_values(["key", "text"]))
     toxic = rows["label"].to_numpy(np.int64)
-    drawn = np.bincount(toxic, minlength=2)
-    importance = np.array([totals.get(y, 0) / max(1, drawn[y]) for y in (0, 1)])[toxic]
+    found = np.bincount(toxic, minlength=2)
+    importance = np.array([totals.get(y, 0) / max(1, found[y]) for y in (0, 1)])[toxic]
     return train(rows["text"].tolist(), toxic, importance)
 
 

@@ -26,8 +26,7 @@ LEAST_LIKENESS = 0.3
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train on the labelled documents and drop those that are likelier toxic than not."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = learn_toxicity(docs, read_table(spark, sf_dir, "labels"))
     return score_toxicity(docs, model).where("predicted = 0").select(docs.columns)
 
 

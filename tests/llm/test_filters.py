@@ -48,7 +48,7 @@ def test_toxicity_finds_unseen_misspellings(spark):
 
     rows = [(i, text(i % 3 == 0), int(i % 3 == 0)) for i in range(600)]
     labelled = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
-    model = learn_toxicity(labelled.where("doc_id < 450"))
+    model = learn_toxicity(labelled.select("doc_id", "text"), labelled.where("doc_id < 450"))
     fresh = [(1000, words(rng, "south", 60) + " grobbbelnase stinkmorchell dummbarteln"), (1001, words(rng, "south", 60)),
              (1002, None), (1003, ""), (1004, "?!")]
     docs = labelled.where("doc_id >= 450").select("doc_id", "text").union(spark.createDataFrame(fresh, "doc_id bigint, text string"))
@@ -62,7 +62,7 @@ def test_toxicity_finds_unseen_misspellings(spark):
 def test_toxicity_with_one_label_or_none(spark):
     clean = spark.createDataFrame([(1, "a b", 0), (2, None, 1), (3, "c", None)], "doc_id bigint, text string, toxic int")
     for rows in (clean, clean.limit(0)):
-        assert {r["predicted"] for r in score_toxicity(clean, learn_toxicity(rows)).collect()} == {0}
+        assert {r["predicted"] for r in score_toxicity(clean, learn_toxicity(clean, rows)).collect()} == {0}
 
 
 RULES = [Rule(ALLOW, "org/"), Rule(BLOCK, "good.org/bad/"), Rule(BLOCK, "com/")]
