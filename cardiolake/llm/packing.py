@@ -30,6 +30,8 @@ REMEMBERED = 800_000
 GROUP_PIECES = 4096
 #: A mark after a letter and before white space is a word of its own to these tokenizers.
 _APART = re.compile(r"(?<=[^\W\d_])([.,!?;:])(?=\s)")
+#: Below these characters, letters are composed and lower-cased one by one, whatever stands around them.
+_INVOLVED = re.compile("[\u0130\u0300-\U0010ffff]|<\\|")
 #: White space to Python's `split` that tokenizers may take for text.
 _CONTROLS = "\x1c\x1d\x1e\x1f"
 
@@ -45,11 +47,12 @@ class WordTokenizer:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
+        self._lowers = '"Lowercase"' in definition
         self._known: dict[str, bytes] = {}
         self._mark = self._ids("\0")
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: list[str]) -> None:
         if len(self._mark) == 1 and not any("\0" in w for w in words):
@@ -66,6 +69,8 @@ class WordTokenizer:
         """The ids as little-endian unsigned 32-bit numbers."""
         if any(c in text for c in _CONTROLS):
             return self._ids(text).tobytes()
+        if self._lowers and not _INVOLVED.search(text):
+            text = text.lower()  # as the tokenizer will: fewer different words
         words, known = _APART.sub(r" \1", text).split(), self._known
         if new := [w for w in dict.fromkeys(words) if w not in known]:
             if len(known) > REMEMBERED:
