@@ -72,3 +72,11 @@ def to_flag(c: Column | str) -> Column:
 def to_key(c: Column | str) -> Column:
     """Serial-number text to a bigint key."""
     return F.trim(col_of(c)).try_cast("bigint")
+
+
+def admission_key() -> Column:
+    """What tells one admission from another in export lines: the serial number, or its text where
+    that is no number, or the line itself where there is no text."""
+    text = F.trim("sno")
+    return F.coalesce(to_key("sno").cast("string"), F.when(text != "", F.concat(F.lit("text "), text)),
+                      F.concat_ws(" ", F.lit("line"), "source_file", F.col("source_line").cast("string")))

@@ -102,7 +102,7 @@ def cleaning_summary(spark, root):
 
 def cleaning_gate(spark, root):
     raw = read_exports(spark, root)
-    return quality.cleaning_gate(cleaned_from(spark, root), cleaning.kept_lines(raw))
+    return quality.cleaning_gate(cleaned_from(spark, root), cleaning.kept_lines(raw), raw=raw)
 
 
 # --- warehouse star ---------------------------------------------------------------------------
@@ -335,7 +335,9 @@ def mann_whitney(spark, root):
 
 
 def statistics_report(spark, root):
-    return statistics.statistics_report(cleaned_from(spark, root))
+    from cardiolake.plans import loads
+
+    return loads.statistics_run(cleaned_from(spark, root), run_folder(spark, "statistics"))
 
 
 # --- quality -----------------------------------------------------------------------------------

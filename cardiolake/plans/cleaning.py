@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cardiolake.functions import dates as D
 from cardiolake.functions.clinical import age_group, decode, risk_category, risk_score
 from cardiolake.functions.measures import count_true, round_ratio, rows
-from cardiolake.functions.text import (clean_text, is_numeric, is_sentinel, to_flag,
+from cardiolake.functions.text import (admission_key, clean_text, is_numeric, is_sentinel, to_flag,
                                        to_key, to_number, to_whole)
 from cardiolake.operators.impute import fill_with_medians, median_struct
 from cardiolake.operators.keys import first_per_key
@@ -34,11 +34,12 @@ def kept_lines(raw: DataFrame) -> DataFrame:
     """One export line per serial number: the latest export, then greatest file, then line.
 
     Adds `sno_key`, the trimmed serial number as bigint. Lines landed twice and
-    admissions re-sent in later months collapse to one row.
+    admissions re-sent in later months collapse to one row. Serial numbers that
+    are no numbers stay apart by their text, and lines without one by themselves.
     """
-    keyed = raw.withColumn("sno_key", to_key("sno"))
-    return first_per_key(keyed, "sno_key",
-                          [F.desc("exported_at"), F.desc("source_file"), F.desc("source_line")])
+    keyed = raw.withColumns({"sno_key": to_key("sno"), "_admission": admission_key()})
+    return first_per_key(keyed, "_admission",
+                          [F.desc("exported_at"), F.desc("source_file"), F.desc("source_line")]).drop("_admission")
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:

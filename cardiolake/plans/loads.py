@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiolake.plans import cleaning, dashboard, marts, quality, reports, star
+from cardiolake.plans import cleaning, dashboard, marts, quality, reports, star, statistics
 from cardiolake.sources.sinks import write_with_mirror
 
 log = logging.getLogger(__name__)
@@ -41,7 +41,7 @@ def run_clean_admissions(raw: DataFrame, out: str, mirror: str | None = None,
     """
     cleaned = cleaning.clean(raw)
     verdicts = [r.asDict() for r in quality.cleaning_gate(
-        cleaned, cleaning.kept_lines(raw), expected_rows, expected_outcomes).collect()]
+        cleaned, cleaning.kept_lines(raw), expected_rows, expected_outcomes, raw).collect()]
     for v in verdicts:
         log.info("gate %s %s observed=%s expected=%s", "PASS" if v["passed"] else "FAIL",
                  v["rule"], v["observed"], v["expected"])
@@ -108,6 +108,33 @@ def build_mart_models(cleaned: DataFrame, out: str) -> DataFrame:
     return spark.createDataFrame(counts, "model string, materialization string, rows bigint")
 
 
+class ModelTestsFailed(RuntimeError):
+    """At least one declared model test failed; `report` holds every verdict."""
+
+    def __init__(self, report: list[dict]):
+        super().__init__("model tests failed: " + ", ".join(r["test"] for r in report if not r["passed"]))
+        self.report = report
+
+
+def run_model_tests(models: dict[str, DataFrame]) -> list[dict]:
+    """Run every declared model test, then raise if any failed."""
+    report = [r.asDict() for r in marts.model_tests(models).collect()]
+    if not all(r["passed"] for r in report):
+        raise ModelTestsFailed(report)
+    return report
+
+
+def statistics_run(cleaned: DataFrame, out: str) -> DataFrame:
+    """Write the contingency tables, correlations and group summaries, and return the test report."""
+    tables = {"contingency_locality": statistics.contingency(cleaned, "locality"),
+              "contingency_route": statistics.contingency(cleaned, "admission_type"),
+              "target_correlation": statistics.target_correlation(cleaned),
+              "group_summary": statistics.group_summary(cleaned)}
+    for name, table in tables.items():
+        table.write.mode("overwrite").parquet(posixpath.join(out, name))
+    return statistics.statistics_report(cleaned)
+
+
 DEFAULT_REPORTS = list(reports.REPORTS)
 
 

@@ -194,8 +194,7 @@ def model_tests(models: dict[str, DataFrame], lo: float = 6.5, hi: float = 7.5)
     """Every declared test with its failure count; all run, none stops the others."""
     nn = model_not_null(models).select(
         F.concat(F.lit("not_null:"), "model", F.lit("."), "column_name").alias("test"), "failures")
-    acc_counts = model_accepted_values(models).groupBy("model", "column_name").agg(
-        F.sum("rows").alias("failures"))
+    acc_counts = model_accepted_values(models).groupBy("model", "column_name").agg(rows().alias("failures"))
     acc = _complete([f"accepted_values:{m}.{c}" for m, c, _ in ACCEPTED_TESTS],
                     acc_counts.select(F.concat(F.lit("accepted_values:"), "model", F.lit("."),
                                                "column_name").alias("test"), "failures"))

@@ -212,7 +212,7 @@ def histogram(cleaned: DataFrame, series=HISTOGRAM_SERIES) -> DataFrame:
     """Equal-width bins over each series' observed range, empty bins included.
 
     The range comes from one small aggregate; each value's bin is computed in
-    place, so only (series, bin) counts are shuffled.
+    place against these few ranges, so only (series, bin) counts are shuffled.
     """
     vals = cleaned.select(F.inline(F.array(*[
         F.struct(F.lit(name).alias("series"), F.col(name).cast("double").alias("v"),
@@ -229,7 +229,7 @@ def histogram(cleaned: DataFrame, series=HISTOGRAM_SERIES) -> DataFrame:
     nbins = F.when(F.col("hi") == F.col("lo"), 1).otherwise(F.col("bins"))
     edges = ranges.select("series", "lo", "hi", width.alias("w"), nbins.alias("nb"),
                           F.explode(F.sequence(F.lit(1), nbins)).alias("bin"))
-    binned = vals.join(ranges, ["series", "bins"]).select(
+    binned = vals.join(F.broadcast(ranges), ["series", "bins"]).select(
         "series", F.when(F.col("hi") == F.col("lo"), 1).otherwise(
             F.least(F.floor((F.col("v") - F.col("lo")) / width).cast("int") + 1, F.col("bins")))
         .alias("bin"))

@@ -53,31 +53,41 @@ def dim_date(cleaned: DataFrame) -> DataFrame:
 
 
 def fact_admissions(cleaned: DataFrame) -> DataFrame:
-    """Every cleaned admission; flags as booleans, labs as two-place decimals."""
+    """Every cleaned admission; flags as booleans, labs as two-place decimals.
+
+    A lab value too large for its decimal type is null; `lab_misfits` counts these.
+    """
     flag_set = set(FLAGS)
 
     def cast(c: str):
         if c in flag_set:
             return (F.col(c) == 1).alias(c)
         if c in LABS:
-            return F.col(c).cast(LAB_DECIMALS[c]).alias(c)
+            return F.col(c).try_cast(LAB_DECIMALS[c]).alias(c)
         return F.col(c)
 
     return cleaned.select(*[cast(c) for c in FACT_COLUMNS])
 
 
+def lab_misfits(cleaned: DataFrame) -> DataFrame:
+    """One row: for each lab, how many values don't fit the type of the fact table."""
+    return cleaned.agg(*[count_true(F.col(c).isNotNull() & F.col(c).try_cast(LAB_DECIMALS[c]).isNull()).alias(c)
+                         for c in LABS])
+
+
 def orphan_counts(fact: DataFrame, patient: DataFrame, date: DataFrame) -> DataFrame:
     """Fact rows without a patient and without a date row; a null key is an orphan.
 
-    Written as left-anti joins; the planner broadcasts a dimension only when its
-    measured size at run time is under the broadcast threshold.
+    Fact rows are counted per key before the anti joins, so a number that many
+    rows share reaches the join as one row.
     """
-    no_patient = fact.select("mrd_no").join(patient.select("mrd_no"), "mrd_no", "left_anti")
-    no_date = (fact.select(F.col("admission_date").alias("date_id"))
-               .join(date.select("date_id"), "date_id", "left_anti"))
-    dates_missing = no_date.agg(rows()).scalar()
-    return no_patient.agg(rows().alias("orphan_patients"),
-                          ).select("orphan_patients", dates_missing.alias("orphan_dates"))
+    def missing(key: str, dimension: DataFrame, dimension_key: str) -> DataFrame:
+        counted = fact.groupBy(F.col(key).alias(dimension_key)).agg(rows().alias("n"))
+        orphans = counted.join(dimension.select(dimension_key), dimension_key, "left_anti")
+        return orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
+
+    dates_missing = missing("admission_date", date, "date_id").scalar()
+    return missing("mrd_no", patient, "mrd_no").select(F.col("n").alias("orphan_patients")).select("orphan_patients", dates_missing.alias("orphan_dates"))
 
 
 def orphan_keys(fact: DataFrame, patient: DataFrame, date: DataFrame) -> DataFrame:

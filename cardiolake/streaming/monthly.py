@@ -1,101 +1,51 @@
 """Monthly admission and death counts kept current as export lines stream in.
 
-Each admission (serial number) has a small state: the export line that
-currently wins for it (latest export, then greatest file, then line) and the
-month and outcome that line gives. When a later line replaces it (a re-sent
-admission with another outcome, or a late line), the state emits a correction:
-minus one for the old month and outcome, plus one for the new. Corrections of
-one micro-batch are summed per month and stored under that batch's id, so a
-replayed batch overwrites its own output; the current counts are the sum over
-all stored batches, which equals the batch answer over the same lines.
+Each micro-batch stores, for every admission it mentions, the export line that
+wins in it (latest export, then greatest file, then line) as a narrow row under
+the batch's id, so a replayed batch overwrites its own output. Reading the
+counts takes the winning line of each admission over all batches, which equals
+the batch answer over the same lines. No state lives in the stream.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from cardiolake.functions import dates as D
 from cardiolake.functions.clinical import decode
 from cardiolake.functions.measures import round_ratio
-from cardiolake.functions.text import to_key
+from cardiolake.functions.text import admission_key
 from cardiolake.schema import OUTCOME_CODES
 
-STATE_SCHEMA = ("exported_at timestamp, source_file string, source_line long, "
-                "year int, month int, expired int")
-DELTA_SCHEMA = "year int, month int, d_admissions long, d_deaths long"
-
 
 def line_facts(lines: DataFrame) -> DataFrame:
     """What one export line says about its admission: key, ordering, month and death."""
     dated = D.resolve_dates(lines.select("sno", "doa", "dod", "month_year", "outcome",
                                          "source_file", "source_line", "exported_at"))
     return dated.select(
-        to_key("sno").alias("sno_key"), F.col("exported_at").cast("timestamp").alias("exported_at"),
+        admission_key().alias("admission"), F.col("exported_at").cast("timestamp").alias("exported_at"),
         "source_file", "source_line",
         F.year("admission_date").alias("year"), F.month("admission_date").alias("month"),
         F.when(decode("outcome", OUTCOME_CODES) == "Expired", 1).otherwise(0).alias("expired"))
 
 
-def _corrections(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit -1/+1 corrections when a line newer than the stored one arrives for this admission."""
-    best = None
-    for pdf in pdfs:
-        for line in pdf.itertuples(index=False):
-            rank = (pd.Timestamp(line.exported_at), line.source_file, int(line.source_line))
-            if best is None or rank > best[0]:
-                best = (rank, line)
-    if best is None:
-        return
-    rank, line = best
-    year = None if pd.isna(line.year) else int(line.year)
-    month = None if pd.isna(line.month) else int(line.month)
-    rows = []
-    if state.exists:
-        old = state.get
-        if rank <= (pd.Timestamp(old[0]), old[1], int(old[2])):
-            return
-        rows.append((old[3], old[4], -1, -int(old[5])))
-    rows.append((year, month, 1, int(line.expired)))
-    state.update((rank[0].to_pydatetime(), rank[1], rank[2], year, month, int(line.expired)))
-    out = pd.DataFrame(rows, columns=["year", "month", "d_admissions", "d_deaths"])
-    out["year"] = out["year"].astype("Int32")
-    out["month"] = out["month"].astype("Int32")
-    yield out
-
-
-def _ship_state_function() -> None:
-    """Serialise the state function by value, so Python workers need not import this package."""
-    import sys
-
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _store_batch(spark: SparkSession, deltas: DataFrame, epoch: int, store: str) -> None:
-    summed = (deltas.groupBy("year", "month")
-              .agg(F.sum("d_admissions").alias("d_admissions"), F.sum("d_deaths").alias("d_deaths")))
-    summed.coalesce(1).write.mode("overwrite").parquet(f"{store}/batch={epoch}")
+def _winners(facts: DataFrame) -> DataFrame:
+    """The winning line of every admission."""
+    rank = F.struct("exported_at", "source_file", "source_line")
+    kept = [c for c in facts.columns if c != "admission"]
+    return (facts.groupBy("admission").agg(F.max_by(F.struct(*kept), rank).alias("line"))
+            .select("admission", "line.*"))
 
 
 def run_monthly_counts(spark: SparkSession, landing: str, store: str, checkpoint: str,
                        schema: StructType, files_per_batch: int = 8) -> None:
-    """Process every export file now in `landing`, updating the stored corrections, then stop."""
-    _ship_state_function()
+    """Process every export file now in `landing`, storing the winning lines, then stop."""
     lines = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
              .parquet(landing))
-    deltas = (line_facts(lines).where(F.col("sno_key").isNotNull())
-              .groupBy("sno_key")
-              .applyInPandasWithState(_corrections, DELTA_SCHEMA, STATE_SCHEMA, "append",
-                                       GroupStateTimeout.NoTimeout))
-    query = (deltas.writeStream
-             .foreachBatch(lambda df, epoch: _store_batch(spark, df, epoch, store))
+    query = (line_facts(lines).writeStream
+             .foreachBatch(lambda df, epoch: _winners(df).write.mode("overwrite").parquet(f"{store}/batch={epoch}"))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
@@ -104,13 +54,12 @@ def run_monthly_counts(spark: SparkSession, landing: str, store: str, checkpoint
 
 def monthly_counts(spark: SparkSession, store: str) -> DataFrame:
     """Current admissions, deaths and mortality per admission month."""
-    g = (spark.read.parquet(store).where(F.col("year").isNotNull())
-         .groupBy("year", "month")
-         .agg(F.sum("d_admissions").alias("admissions"), F.sum("d_deaths").alias("deaths")))
-    return (g.where(F.col("admissions") > 0)
-            .select("year", "month", F.col("admissions").cast("long"), F.col("deaths").cast("long"),
-                    round_ratio(F.col("deaths"), F.col("admissions"), 2, 100).alias("mortality_pct"))
-            .orderBy("year", "month"))
+    current = _winners(spark.read.parquet(store).drop("batch")).where(F.col("year").isNotNull())
+    g = current.groupBy("year", "month").agg(F.count(F.lit(1)).alias("admissions"),
+                                             F.sum("expired").cast("long").alias("deaths"))
+    return g.select("year", "month", "admissions", "deaths",
+                    round_ratio(F.col("deaths"), F.col("admissions"), 2, 100).alias("mortality_pct")) \
+        .orderBy("year", "month")
 
 
 def monthly_counts_batch(cleaned: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from cardiolake.plans import cleaning
@@ -35,7 +37,8 @@ def test_mirror_failure_only_warns(spark, scratch):
     df = spark.range(3)
     blocker = f"{scratch}/blocker"
     spark.range(1).write.parquet(blocker)
-    assert write_with_mirror(df, f"{scratch}/out", f"{blocker}/part-00000.parquet/x") in (True, False)
+    a_file = next(f for f in os.listdir(blocker) if f.startswith("part-"))
+    assert write_with_mirror(df, f"{scratch}/out", f"{blocker}/{a_file}/below") is False
     assert spark.read.parquet(f"{scratch}/out").count() == 3
 
 
@@ -69,6 +72,9 @@ def test_csv_headings_fallback_and_typed_round_trip(spark, data_dir, scratch):
     headed.write.option("header", True).csv(f"{scratch}/exports_csv")
     back = csv.read_raw_csv(spark, f"{scratch}/missing", fallback=f"{scratch}/exports_csv")
     assert back.columns == raw.columns
+    text = 'say "hi", ok \\ or "not"'
+    spark.createDataFrame([(text, "next")], "a string, b string").write.option("header", True).option("escape", '"').csv(f"{scratch}/quoted")
+    assert tuple(csv.read_raw_csv(spark, f"{scratch}/quoted").first()) == (text, "next")
     cleaned = cleaning.clean(raw)
     assert csv.write_cleaned_csv(cleaned, f"{scratch}/cleaned_csv", f"{scratch}/cleaned_mirror")
     typed = csv.read_cleaned_csv(spark, f"{scratch}/cleaned_mirror")
