@@ -30,6 +30,8 @@ REMEMBERED = 800_000
 GROUP_PIECES = 4096
 #: A mark after a letter and before white space is a word of its own to these tokenizers.
 _APART = re.compile(r"(?<=[^\W\d_])([.,!?;:])(?=\s)")
+#: A comma or full stop that ends a run of marks, which has to stay whole.
+_RUN = re.compile(r"(?:[^\w\s]|_)[.,] ")
 #: Below these characters, letters are composed and lower-cased one by one, whatever stands around them.
 _INVOLVED = re.compile("[\u0130\u0300-\U0010ffff]|<\\|")
 #: White space to Python's `split` that tokenizers may take for text.
@@ -71,7 +73,11 @@ class WordTokenizer:
             return self._ids(text).tobytes()
         if self._lowers and not _INVOLVED.search(text):
             text = text.lower()  # as the tokenizer will: fewer different words
-        words, known = _APART.sub(r" \1", text).split(), self._known
+        if _RUN.search(text):
+            text = _APART.sub(r" \1", text)
+        else:
+            text = text.replace(". ", " . ").replace(", ", " , ")
+        words, known = text.split(), self._known
         if new := [w for w in dict.fromkeys(words) if w not in known]:
             if len(known) > REMEMBERED:
                 known.clear()
