@@ -1,31 +1,37 @@
 """Jobs over a data root: each function takes (spark, root) and returns a DataFrame.
 
 `root` is the folder (or URI) holding the landed source tables
-(`admission_exports.parquet` and friends). Every job reads the raw exports and
-builds what it needs lazily, so a caller can `.explain()` it, write it or
-collect it. The production flow writes the cleaned table once with
-`run_clean_admissions` and points later jobs at it through `cleaned_from`.
+(`admission_exports.parquet` and friends). The selected export lines, the
+cleaned admissions and the star's dimensions are stored once per version of the
+exports under the shared checkpoint folder, and every job here reads these
+copies. They are not gated: a publishable table comes from
+`plans.loads.run_clean_admissions`, which writes nothing when its gate fails.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType
 
-from cardiolake.plans import cleaning, dashboard, marts, profiling, quality, reports, star, statistics
-from cardiolake.sources.storage import fingerprint, materialize
-from cardiolake.sources.tables import ADMISSIONS, read_exports, table_path
+from cardiolake.plans import cleaning, dashboard, flow, marts, profiling, quality, reports, star, statistics
+from cardiolake.sources.storage import fingerprint, materialize, store
+from cardiolake.sources.tables import ADMISSIONS, DEATHS, read_exports, read_table, table_path
 
 
-def cleaned_from(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaned admissions of the raw exports under root, stored once and reused.
+def stored_key(spark: SparkSession, root: str) -> str:
+    """Names the version of the exports and of the code that stored tables are made from."""
+    return f"{fingerprint(spark, table_path(root, ADMISSIONS))}-{cleaning_code_version()}"
+
+
+def lines_from(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
+    """The export line of every admission, selected once and shared by all cleaning steps."""
+    return materialize(spark, lambda: cleaning.kept_lines(read_exports(spark, root)), "kept_lines", key or stored_key(spark, root))
 
-    The cleaning plan runs once per version of the exports (keyed by a
-    fingerprint of their files) and is written under the shared checkpoint
-    folder; every later job reads that table, so a report never recomputes the
-    de-duplication and median passes, and lineage stays short.
-    """
-    key = f"{fingerprint(spark, table_path(root, ADMISSIONS))}-{cleaning_code_version()}"
-    return materialize(spark, lambda: cleaning.clean(read_exports(spark, root)), "cleaned_admissions", key)
+
+def cleaned_from(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
+    """The cleaned admissions of the raw exports under root, stored once and reused by every report."""
+    key = key or stored_key(spark, root)
+    return materialize(spark, lambda: cleaning.clean(lines_from(spark, root, key)), "cleaned_admissions", key)
 
 
 def cleaning_code_version() -> str:
@@ -36,7 +42,7 @@ def cleaning_code_version() -> str:
 
     package = Path(__file__).parent
     files = (sorted((package / "functions").glob("*.py")) + sorted((package / "operators").glob("*.py"))
-             + [package / "schema.py", package / "plans" / "cleaning.py"])
+             + [package / "schema.py", package / "plans" / "cleaning.py", package / "plans" / "star.py"])
     digest = hashlib.sha1()
     for f in files:
         digest.update(f.read_bytes())
@@ -44,9 +50,16 @@ def cleaning_code_version() -> str:
 
 
 def star_from(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(fact_admissions, dim_patient_first, dim_date) over the cleaned admissions."""
-    c = cleaned_from(spark, root)
-    return star.fact_admissions(c), star.dim_patient_first(c), star.dim_date(c)
+    """(fact_admissions, dim_patient_first, dim_date) over the cleaned admissions.
+
+    The dimensions are stored once. A join with a stored dimension has nothing
+    between its shuffle and itself, so Spark can split a number that many rows
+    share. The fact table is a projection of the stored cleaned rows.
+    """
+    key = stored_key(spark, root)
+    c = cleaned_from(spark, root, key)
+    return (star.fact_admissions(c), materialize(spark, lambda: star.dim_patient_first(c), "dim_patient_first", key),
+            materialize(spark, lambda: star.dim_date(c), "dim_date", key))
 
 
 def models_from(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -57,7 +70,7 @@ def models_from(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def clean_admissions(spark, root):
     """The typed cleaned admissions table (one row per serial number)."""
-    return cleaning.clean(read_exports(spark, root))
+    return cleaning.clean(lines_from(spark, root))
 
 
 def repair_dates(spark, root):
@@ -65,7 +78,7 @@ def repair_dates(spark, root):
 
 
 def date_parse_audit(spark, root):
-    return cleaning.date_parse_audit(read_exports(spark, root))
+    return cleaning.date_parse_audit(lines_from(spark, root))
 
 
 def los_reconciliation(spark, root):
@@ -73,23 +86,23 @@ def los_reconciliation(spark, root):
 
 
 def null_sentinels(spark, root):
-    return cleaning.null_sentinels(read_exports(spark, root))
+    return cleaning.null_sentinels(lines_from(spark, root))
 
 
 def decode_codes(spark, root):
-    return cleaning.decode_codes(read_exports(spark, root))
+    return cleaning.decode_codes(lines_from(spark, root))
 
 
 def coerce_flags(spark, root):
-    return cleaning.coerce_flags(read_exports(spark, root))
+    return cleaning.coerce_flags(lines_from(spark, root))
 
 
 def impute_lab_medians(spark, root):
-    return cleaning.impute_lab_medians(read_exports(spark, root))
+    return cleaning.impute_lab_medians(lines_from(spark, root))
 
 
 def imputation_report(spark, root):
-    return cleaning.imputation_report(read_exports(spark, root))
+    return cleaning.imputation_report(lines_from(spark, root))
 
 
 def derive_risk(spark, root):
@@ -97,12 +110,11 @@ def derive_risk(spark, root):
 
 
 def cleaning_summary(spark, root):
-    return cleaning.cleaning_summary(read_exports(spark, root), cleaned_from(spark, root))
+    return cleaning.cleaning_summary(lines_from(spark, root), cleaned_from(spark, root))
 
 
 def cleaning_gate(spark, root):
-    raw = read_exports(spark, root)
-    return quality.cleaning_gate(cleaned_from(spark, root), cleaning.kept_lines(raw), raw=raw)
+    return quality.cleaning_gate(cleaned_from(spark, root), lines_from(spark, root), raw=read_exports(spark, root))
 
 
 # --- warehouse star ---------------------------------------------------------------------------
@@ -375,6 +387,23 @@ def distinct_patients_approx(spark, root):
     return reports.distinct_patients_approx(cleaned_from(spark, root))
 
 
+# --- patient flow -----------------------------------------------------------------------------------
+
+def bed_census(spark, root):
+    """Occupied beds, arrivals and departures of every calendar day."""
+    return flow.bed_census(cleaned_from(spark, root))
+
+
+def readmission_analysis(spark, root):
+    """Whether each admission's patient came back within thirty days."""
+    return flow.readmission_analysis(cleaned_from(spark, root))
+
+
+def death_register_check(spark, root):
+    """Deaths that the register and the admissions disagree on."""
+    return flow.death_register_check(cleaned_from(spark, root), read_table(spark, root, DEATHS))
+
+
 # --- jobs that write tables ---------------------------------------------------------------------
 # These run against a fresh folder under the session's shared checkpoint folder
 # and return the listing the job itself reports.
@@ -393,6 +422,26 @@ def load_star_schema(spark, root):
     return loads.load_star_schema(cleaned_from(spark, root), run_folder(spark, "warehouse"))
 
 
+def load_reconciliation(spark, root):
+    """Load the star, then compare it with the cleaned admissions; a difference fails the job."""
+    from cardiolake.plans import loads
+
+    cleaned, warehouse = cleaned_from(spark, root), run_folder(spark, "warehouse")
+    loads.load_star_schema(cleaned, warehouse)
+    return loads.reconcile_star(cleaned, warehouse)
+
+
+def scan_raw_csv(spark, root):
+    """Exchange the raw exports as text files: write a primary and a fallback copy, and read them back."""
+    from cardiolake.sources import csv
+
+    raw, folder = read_exports(spark, root), run_folder(spark, "exchange")
+    for copy in ("primary", "fallback"):
+        csv.write_raw_csv(raw, f"{folder}/{copy}")
+    types = {f.name: f.dataType for f in raw.schema if f.dataType != StringType()}
+    return csv.read_raw_csv(spark, f"{folder}/primary", f"{folder}/fallback", types)
+
+
 def build_mart_models(spark, root):
     from cardiolake.plans import loads
 
@@ -418,7 +467,8 @@ def insert_if_absent_load(spark, root):
     from cardiolake.plans import loads
 
     target = run_folder(spark, "fact_load")
-    incoming = cleaning.clean(read_exports(spark, root), lineage=True)
+    # both loads take the same rows, so they are built once
+    incoming = store(cleaning.clean(lines_from(spark, root), lineage=True), run_folder(spark, "fact_incoming"))
     loads.load_admissions_if_absent(target, incoming)
     return loads.load_admissions_if_absent(target, incoming)
 

@@ -36,7 +36,11 @@ def kept_lines(raw: DataFrame) -> DataFrame:
     Adds `sno_key`, the trimmed serial number as bigint. Lines landed twice and
     admissions re-sent in later months collapse to one row. Serial numbers that
     are no numbers stay apart by their text, and lines without one by themselves.
+    A stored result of this function comes back as it is, so that the steps below
+    can share one selection.
     """
+    if "sno_key" in raw.columns:
+        return raw
     keyed = raw.withColumns({"sno_key": to_key("sno"), "_admission": admission_key()})
     return first_per_key(keyed, "_admission",
                           [F.desc("exported_at"), F.desc("source_file"), F.desc("source_line")]).drop("_admission")

@@ -9,13 +9,16 @@ from __future__ import annotations
 
 import logging
 import posixpath
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiolake.plans import cleaning, dashboard, marts, quality, reports, star, statistics
 from cardiolake.sources.sinks import write_with_mirror
+from cardiolake.sources.storage import delete_own, store
+from cardiolake.sources.tables import checkpoint_root
 
 log = logging.getLogger(__name__)
 
@@ -34,22 +37,28 @@ def run_clean_admissions(raw: DataFrame, out: str, mirror: str | None = None,
                          expected_outcomes: str | None = None) -> dict:
     """Clean the raw exports, gate the result, write it and copy it to a mirror.
 
-    The gate is evaluated before anything is written; if a rule fails,
+    The kept lines and the cleaned rows are each staged once; the medians, the
+    gate, the counts and the output all read these. If a rule of the gate fails,
     GateFailed is raised and the output is left untouched. Returns the step
     counts (sentinels, date repairs, stay mismatches, imputations) and the
     gate verdicts.
     """
-    cleaned = cleaning.clean(raw)
-    verdicts = [r.asDict() for r in quality.cleaning_gate(
-        cleaned, cleaning.kept_lines(raw), expected_rows, expected_outcomes, raw).collect()]
-    for v in verdicts:
-        log.info("gate %s %s observed=%s expected=%s", "PASS" if v["passed"] else "FAIL",
-                 v["rule"], v["observed"], v["expected"])
-    if not all(v["passed"] for v in verdicts):
-        raise GateFailed(verdicts)
-    mirrored = write_with_mirror(cleaned, out, mirror)
-    stored = raw.sparkSession.read.parquet(out)
-    counts = cleaning.step_counts(raw, stored)
+    spark = raw.sparkSession
+    staging = f"{checkpoint_root(spark).rstrip('/')}/staging/{uuid.uuid4().hex}"
+    try:
+        lines = store(cleaning.kept_lines(raw), f"{staging}/lines")
+        cleaned = store(cleaning.clean(lines), f"{staging}/cleaned")
+        verdicts = [r.asDict() for r in quality.cleaning_gate(
+            cleaned, lines, expected_rows, expected_outcomes, raw).collect()]
+        for v in verdicts:
+            log.info("gate %s %s observed=%s expected=%s", "PASS" if v["passed"] else "FAIL",
+                     v["rule"], v["observed"], v["expected"])
+        if not all(v["passed"] for v in verdicts):
+            raise GateFailed(verdicts)
+        mirrored = write_with_mirror(cleaned, out, mirror)
+        counts = cleaning.step_counts(lines, cleaned)
+    finally:
+        delete_own(spark, staging)
     log.info("cleaning counts: %s", counts)
     return {"counts": counts, "gate": verdicts, "mirrored": mirrored}
 
@@ -82,6 +91,26 @@ def read_star(spark: SparkSession, warehouse: str) -> tuple[DataFrame, DataFrame
     return r("fact_admissions"), r("dim_patient_first"), r("dim_date")
 
 
+class LoadMismatch(RuntimeError):
+    """The stored star differs from what was expected; `report` holds every rule."""
+
+    def __init__(self, report: list[dict]):
+        super().__init__("star load differs: " + ", ".join(
+            f"{r['rule']} {r['observed']} instead of {r['expected']}" for r in report if not r["passed"]))
+        self.report = report
+
+
+def reconcile_star(cleaned: DataFrame, warehouse: str, expected: Mapping[str, int] | None = None) -> DataFrame:
+    """Compare the stored star with what was expected, report every rule, and raise LoadMismatch if one fails."""
+    report = star.load_reconciliation(*read_star(cleaned.sparkSession, warehouse), cleaned, expected)
+    found = [r.asDict() for r in report.collect()]
+    for r in found:
+        log.info("load %s %s observed=%s expected=%s", "PASS" if r["passed"] else "FAIL", r["rule"], r["observed"], r["expected"])
+    if not all(r["passed"] for r in found):
+        raise LoadMismatch(found)
+    return report
+
+
 MODEL_ORDER = ["stg_admissions", "mart_dim_patient_latest", "mart_dim_date",
                "mart_fact_admissions", "mart_mortality_by_condition", "mart_rural_urban"]
 

@@ -211,29 +211,31 @@ HISTOGRAM_SERIES = [("age", 20, None), ("ef", 20, None), ("los_days", 30, 30)]
 def histogram(cleaned: DataFrame, series=HISTOGRAM_SERIES) -> DataFrame:
     """Equal-width bins over each series' observed range, empty bins included.
 
-    The range comes from one small aggregate; each value's bin is computed in
-    place against these few ranges, so only (series, bin) counts are shuffled.
+    One aggregate gives all ranges as a single row. Each value's bin is computed
+    in place from it, so only counts per bin are shuffled, whatever the size.
     """
-    vals = cleaned.select(F.inline(F.array(*[
-        F.struct(F.lit(name).alias("series"), F.col(name).cast("double").alias("v"),
-                 F.lit(bins).alias("bins"))
-        for name, bins, _ in series])))
-    caps = {name: cap for name, _, cap in series}
-    keep = F.col("v").isNotNull()
-    for name, cap in caps.items():
-        if cap is not None:
-            keep = keep & ((F.col("series") != name) | (F.col("v") <= cap))
-    vals = vals.where(keep)
-    ranges = vals.groupBy("series", "bins").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    width = (F.col("hi") - F.col("lo")) / F.col("bins")
+    def value(name: str, cap: int | None) -> Column:
+        v = F.col(name).cast("double")
+        return v if cap is None else F.when(v <= cap, v)
+
+    ranges = cleaned.agg(*[F.struct(F.min(value(n, cap)).alias("lo"), F.max(value(n, cap)).alias("hi")).alias(n)
+                           for n, _, cap in series])
+    known = ranges.select(F.struct("*")).scalar()
+
+    def bin_of(name: str, bins: int, cap: int | None) -> Column:
+        lo, hi = known.getField(name).getField("lo"), known.getField(name).getField("hi")
+        place = F.floor((value(name, cap) - lo) / ((hi - lo) / bins)).cast("int") + 1
+        return F.when(value(name, cap).isNotNull(), F.when(hi == lo, 1).otherwise(F.least(place, F.lit(bins))))
+
+    counts = (cleaned.select(F.inline(F.array(*[F.struct(F.lit(n).alias("series"), bin_of(n, bins, cap).alias("bin"))
+                                                for n, bins, cap in series])))
+              .where("bin IS NOT NULL").groupBy("series", "bin").agg(rows().alias("count")))
     nbins = F.when(F.col("hi") == F.col("lo"), 1).otherwise(F.col("bins"))
-    edges = ranges.select("series", "lo", "hi", width.alias("w"), nbins.alias("nb"),
-                          F.explode(F.sequence(F.lit(1), nbins)).alias("bin"))
-    binned = vals.join(F.broadcast(ranges), ["series", "bins"]).select(
-        "series", F.when(F.col("hi") == F.col("lo"), 1).otherwise(
-            F.least(F.floor((F.col("v") - F.col("lo")) / width).cast("int") + 1, F.col("bins")))
-        .alias("bin"))
-    counts = binned.groupBy("series", "bin").agg(rows().alias("count"))
+    edges = (ranges.select(F.inline(F.array(*[F.struct(F.lit(n).alias("series"), F.lit(bins).alias("bins"), F.col(f"{n}.lo"), F.col(f"{n}.hi"))
+                                              for n, bins, _ in series])))
+             .where("lo IS NOT NULL")
+             .select("series", "lo", "hi", ((F.col("hi") - F.col("lo")) / F.col("bins")).alias("w"), nbins.alias("nb"),
+                     F.explode(F.sequence(F.lit(1), nbins)).alias("bin")))
     return (edges.join(counts, ["series", "bin"], "left")
             .select("series", "bin",
                     (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("bin_low"),

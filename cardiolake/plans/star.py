@@ -8,7 +8,9 @@ data volume. The fact is a single projection of casts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardiolake.functions import dates as D
@@ -117,3 +119,34 @@ def star_reconciliation(fact: DataFrame, patient: DataFrame, date: DataFrame) ->
 
     return (dim_row(patient, "dim_patient_first").unionByName(dim_row(date, "dim_date"))
             .unionByName(fact_row))
+
+
+LOAD_RULES = ["patients", "dates", "admissions", "orphan_patients", "orphan_dates", "discharged", "expired", "dama"]
+
+
+def load_reconciliation(fact: DataFrame, patient: DataFrame, date: DataFrame, cleaned: DataFrame,
+                        expected: Mapping[str, int] | None = None) -> DataFrame:
+    """One row per load rule: the count in the stored star and the one expected.
+
+    Counts missing from `expected` are taken from the cleaned admissions that the star was loaded from.
+    """
+    def outcomes() -> list:
+        return [count_true(F.col("outcome") == o).alias(n)
+                for n, o in [("discharged", "Discharged"), ("expired", "Expired"), ("dama", "DAMA")]]
+
+    def one_row(df: DataFrame, *columns) -> Column:
+        return df.agg(*columns).select(F.struct("*")).scalar()
+
+    source = one_row(cleaned, F.count_distinct("mrd_no").alias("patients"), F.count_distinct("admission_date").alias("dates"),
+                     rows().alias("admissions"), count_true(F.col("mrd_no").isNull()).alias("orphan_patients"),
+                     count_true(F.col("admission_date").isNull()).alias("orphan_dates"), *outcomes())
+    facts = one_row(fact, rows().alias("admissions"), *outcomes())
+    observed = {"patients": one_row(patient, rows().alias("n")).getField("n"), "dates": one_row(date, rows().alias("n")).getField("n")}
+    observed |= {n: facts.getField(n) for n in ("admissions", "discharged", "expired", "dama")}
+    orphans = orphan_counts(fact, patient, date)
+    given = expected or {}
+    rules = [F.struct(F.lit(n).alias("rule"),
+                      observed.get(n, F.col(n)).cast("long").alias("observed"),
+                      (F.lit(given[n]) if n in given else source.getField(n)).cast("long").alias("expected")) for n in LOAD_RULES]
+    return (orphans.select(F.inline(F.array(*rules)))
+            .select("rule", (F.col("observed") == F.col("expected")).alias("passed"), "observed", "expected"))

@@ -48,32 +48,33 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    s, fs = _hadoop_path(spark, src)
-    d, _ = _hadoop_path(spark, dst)
-    return fs.rename(s, d)
-
-
 def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process created itself (a staging attempt)."""
+    """Remove a folder that the calling function created itself."""
     p, fs = _hadoop_path(spark, path)
     fs.delete(p, True)
 
 
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write a frame to a new folder and read it back from there."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(spark: SparkSession, build: Callable[[], DataFrame], name: str, key: str) -> DataFrame:
     """Write the frame `build()` returns once under the shared checkpoint folder and read it back.
 
-    The result lands in `<spark.checkpoint.dir>/<name>/<key>`; `key` should
-    change whenever the inputs change (see `fingerprint`). A finished copy is
-    reused, so later jobs read the stored table instead of recomputing its
-    lineage, and a lost executor only costs the tasks of the current job. The
-    copy is written to a staging folder and renamed into place, so a reader
-    never sees a half-written table.
+    `key` should change whenever the inputs change (see `fingerprint`). Each
+    attempt writes to a folder of its own below `<spark.checkpoint.dir>/<name>/<key>`
+    and adds an empty marker file beside it when all rows are stored. Readers
+    take the first marked copy, so none sees a half-written table, also on
+    object stores, where renaming a folder is no single step. Later jobs read
+    the stored table, and a lost executor only costs the tasks of the current job.
     """
-    final = f"{checkpoint_root(spark).rstrip('/')}/{name}/{key}"
-    if not exists(spark, f"{final}/_SUCCESS"):
-        staging = f"{final}.staging-{uuid.uuid4().hex}"
-        build().write.mode("overwrite").parquet(staging)
-        if not rename(spark, staging, final):
-            delete_own(spark, staging)
-    return spark.read.parquet(final)
+    place = f"{checkpoint_root(spark).rstrip('/')}/{name}/{key}"
+    pattern, fs = _hadoop_path(spark, f"{place}/*.complete")
+    copies = sorted(s.getPath().getName().removesuffix(".complete") for s in fs.globStatus(pattern) or [])
+    if not copies:
+        copies = [uuid.uuid4().hex]
+        build().write.parquet(f"{place}/{copies[0]}")
+        fs.create(_hadoop_path(spark, f"{place}/{copies[0]}.complete")[0]).close()
+    return spark.read.parquet(f"{place}/{copies[0]}")
