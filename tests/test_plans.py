@@ -36,7 +36,47 @@ def test_patient_reports_reduce_per_patient_before_the_join(spark, root):
     join_at = min(i for i, line in enumerate(lines) if "Join" in line)
     below = "\n".join(lines[join_at:])
     assert re.search(r"HashAggregate\(keys=\[mrd_no", below)
-    assert re.search(r"partial_min_by", below)
+    assert "min_by" not in below  # the patient dimension is read, not built again
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    """Joins as between tables too large to broadcast, with limits for skew that fit small tables."""
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+             "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "40",
+             "spark.sql.files.maxPartitionBytes": "64k", "spark.sql.files.openCostInBytes": "1k"}
+    before = {k: spark.conf.get(k, None) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+def test_shared_patient_number_is_split_in_the_join(spark, data_dir, no_broadcast):
+    view = jobs.v_clinical_overview(spark, f"{data_dir}/sf0.01")
+    view.collect()
+    assert re.search(r"SortMergeJoin\(skew=true\) \[mrd_no", plan_of(view))
+
+
+def test_orphans_are_counted_per_key_before_the_join(spark, root, no_broadcast):
+    lines = plan_of(jobs.orphan_keys(spark, root)).splitlines()
+    join_at = next(i for i, line in enumerate(lines) if "LeftAnti" in line)
+    assert "HashAggregate(keys=[mrd_no" in "\n".join(lines[join_at:])
+
+
+def test_histogram_shuffles_no_raw_values(spark, root, no_broadcast):
+    lines = plan_of(jobs.histogram(spark, root)).splitlines()
+    # above every scan of the table, an aggregate comes before the first exchange
+    scans = [i for i, line in enumerate(lines) if "FileScan" in line]
+    for scan in scans:
+        above = [line for line in reversed(lines[:scan]) if "Exchange" in line or "HashAggregate" in line]
+        assert "HashAggregate" in above[0]
 
 
 def test_stored_table_key_follows_the_cleaning_code():

@@ -72,9 +72,12 @@ def test_csv_headings_fallback_and_typed_round_trip(spark, data_dir, scratch):
     headed.write.option("header", True).csv(f"{scratch}/exports_csv")
     back = csv.read_raw_csv(spark, f"{scratch}/missing", fallback=f"{scratch}/exports_csv")
     assert back.columns == raw.columns
-    text = 'say "hi", ok \\ or "not"'
-    spark.createDataFrame([(text, "next")], "a string, b string").write.option("header", True).option("escape", '"').csv(f"{scratch}/quoted")
-    assert tuple(csv.read_raw_csv(spark, f"{scratch}/quoted").first()) == (text, "next")
+    texts = ['say "hi", ok \\ or "not"', '"', "\\", '\\"', "  padded\t", "two\r\nlines\n", "a\rb", "0007", "Größe 心", "#1", " NA ", "NA and more"]
+    kept = spark.createDataFrame([(i, t, "next") for i, t in enumerate(texts)], "n bigint, a string, b string")
+    gone = spark.createDataFrame([(100 + i, t, "next") for i, t in enumerate(["", None, *csv.MISSING])], kept.schema)
+    csv.write_raw_csv(kept.unionByName(gone), f"{scratch}/quoted")
+    again = csv.read_raw_csv(spark, f"{scratch}/quoted", types={"n": kept.schema["n"].dataType}).orderBy("n").collect()
+    assert [r["a"] for r in again] == texts + [None] * (len(csv.MISSING) + 2) and {r["b"] for r in again} == {"next"}
     cleaned = cleaning.clean(raw)
     assert csv.write_cleaned_csv(cleaned, f"{scratch}/cleaned_csv", f"{scratch}/cleaned_mirror")
     typed = csv.read_cleaned_csv(spark, f"{scratch}/cleaned_mirror")

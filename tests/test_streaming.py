@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 
 from cardiolake.plans import cleaning
 from cardiolake.streaming import ingest, monthly
@@ -38,6 +39,7 @@ def test_ingest_is_exactly_once_across_restarts(spark, scratch):
     assert got.columns == RAW_SCHEMA.fieldNames()
     keys = sorted((r.source_file, r.source_line) for r in got.collect())
     assert keys == sorted({(x["source_file"], x["source_line"]) for x in first + later})
+    assert len(list(pathlib.Path(target).glob("*/*.parquet"))) == 2  # one for each export, whatever the number of tasks
 
 
 def test_monthly_stream_equals_batch(spark, scratch):
