@@ -60,12 +60,6 @@ def _readings(c: Column | str) -> tuple[Column, Column, Column]:
     return make_date(y, a, b), make_date(y, b, a), iso
 
 
-def month_first(c: Column | str) -> Column:
-    """Month/day reading when it is a real date, else day/month; ISO reads alike."""
-    md, dm, iso = _readings(c)
-    return F.coalesce(iso, md, dm)
-
-
 def day_first(c: Column | str) -> Column:
     """Day/month reading when it is a real date, else month/day; ISO reads alike."""
     md, dm, iso = _readings(c)
@@ -80,16 +74,6 @@ def strict_day_first(c: Column | str) -> Column:
                      _part(t, STRICT_DAY_FIRST_PATTERN, 1))
 
 
-def label_month(c: Column | str) -> Column:
-    """First day of the month named by a `Mon-yy` label (trimmed, case ignored), else null."""
-    t = F.trim(col_of(c))
-    names = F.create_map(*[x for i, m in enumerate(MONTH_ABBREVIATIONS)
-                           for x in (F.lit(m), F.lit(i + 1))])
-    month = F.try_element_at(names, F.lower(_part(t, LABEL_PATTERN, 1)))
-    year = full_year(_part(t, LABEL_PATTERN, 2))
-    return make_date(year, month, F.lit(1))
-
-
 def resolve_dates(df: DataFrame, doa: str = "doa", dod: str = "dod", label: str = "month_year",
                   keep_direct: bool = False) -> DataFrame:
     """Add admission_date, discharge_date (and admission_direct) to a frame of raw lines.
@@ -146,12 +130,6 @@ def resolve_dates(df: DataFrame, doa: str = "doa", dod: str = "dod", label: str
     return s6.select(*base, "admission_date", *extra, discharge.alias("discharge_date"))
 
 
-def admission_direct(doa: Column | str, label: Column | str) -> Column:
-    """True when the month-first reading of the admission text falls in the labelled month."""
-    mf = month_first(doa)
-    return F.coalesce(F.trunc(mf, "month") == label_month(label), F.lit(False))
-
-
 def season(d: Column | str) -> Column:
     """Season of a date's month; null stays null."""
     from cardiolake.schema import SEASON_MONTHS

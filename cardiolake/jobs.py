@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
-from cardiolake.plans import cleaning, dashboard, flow, marts, profiling, quality, reports, star, statistics
+from cardiolake.plans import cleaning, dashboard, flow, marts, pollution, profiling, quality, reports, star, statistics
 from cardiolake.sources.storage import fingerprint, materialize, store
-from cardiolake.sources.tables import ADMISSIONS, DEATHS, read_exports, read_table, table_path
+from cardiolake.sources.tables import ADMISSIONS, DEATHS, POLLUTION, read_exports, read_table, table_path
 
 
 def stored_key(spark: SparkSession, root: str) -> str:
@@ -404,6 +404,12 @@ def death_register_check(spark, root):
     return flow.death_register_check(cleaned_from(spark, root), read_table(spark, root, DEATHS))
 
 
+def pollution_correlation(spark, root):
+    """Write monthly air quality beside STEMI admissions, then correlate the two."""
+    levels = pollution.monthly_levels(cleaned_from(spark, root), read_table(spark, root, POLLUTION))
+    return pollution.pollution_correlation(store(levels, run_folder(spark, "pollution_levels")))
+
+
 # --- jobs that write tables ---------------------------------------------------------------------
 # These run against a fresh folder under the session's shared checkpoint folder
 # and return the listing the job itself reports.

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from cardiolake.plans import cleaning, dashboard, flow, loads, marts, reports, star
+from cardiolake.plans import cleaning, dashboard, flow, loads, marts, pollution, reports, star
 from tests.rows import export_lines
 
 DIED = "EXPIRY"
@@ -105,6 +105,18 @@ def test_death_register(spark):
                      ("admission", "1"): "matched", ("admission", "2"): "not registered", ("admission", "4"): "unidentified"}
 
 
+def test_pollution_against_stemi(spark):
+    cleaned = admissions(spark, *[day(4, 1) | dict(stemi="1")] * 1, *[day(5, 1) | dict(stemi="1")] * 2, day(6, 1), day(7, 1))
+    days = [("1/4/2017", "10", "5"), ("01/04/2017", "30", "NA"), ("2/4/2017", "40", "-"), ("3/5/2017", "60", "5"), ("13/6/2017", "0", "5"), ("1/8/2017", "9", "9")]
+    feed = spark.createDataFrame(days, "report_date string, aqi string, pm25_avg string").withColumns(
+        {m: F.lit(None).cast("string") for m in pollution.MEASURES[2:]})
+    levels = pollution.monthly_levels(cleaned, feed)
+    assert [r["level"] for r in levels.where("measure = 'aqi'").orderBy("month").collect()] == [30.0, 60.0, 0.0]
+    found = {r["measure"]: tuple(r)[1:] for r in pollution.pollution_correlation(levels).collect()}
+    assert found["aqi"][0] == 3 and found["aqi"][1] == pytest.approx(1.0)  # levels 30, 60, 0 with 1, 2, 0 cases
+    assert found["pm25_avg"] == (3, None, None) and found["no2_avg"] == (0, None, None)
+
+
 def test_star_load_stops_on_a_mismatch(spark, scratch):
     cleaned = admissions(spark, {}, dict(mrd_no="2", outcome=DIED))
     loads.load_star_schema(cleaned, scratch)
