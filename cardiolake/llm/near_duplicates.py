@@ -4,9 +4,10 @@ Texts are sets of word n-grams, each set embedded into as many min-hash tokens
 as SKETCH says; two sets share a token with the chance of their Jaccard
 similarity. The join splits all sets on a sampled token: sets that share it
 meet in a bucket. Small buckets are compared in full. Larger ones are split
-again on a token that their path so far selects, so two sets stay together as
-long as they share the tokens on the path. The splitting is repeated in
-independent runs until a pair at the threshold meets with the wanted chance.
+again on tokens that their path so far selects, so two sets stay together as
+long as they share the tokens on a path. Every further split follows several
+paths, and the first is repeated in as many independent runs as a pair at the
+threshold needs to meet with the wanted chance, however often it is split.
 
 Comparing sketches gives groups that hold all similar pairs. The exact sets are
 then compared within these groups alone, in blocks, and only counts and a few
@@ -29,6 +30,8 @@ from cardiolake.llm.common import store
 SKETCH = 96
 #: Largest bucket that is compared in full, and how often a larger one is split before its sets count as one group.
 BUCKET, DEPTH = 2048, 3
+#: Paths on which a set leaves a bucket that is split again.
+BRANCHES = 2
 #: Exact n-grams in a block; two blocks are compared by one task.
 BLOCK = 200_000
 _random = np.random.default_rng(2)
@@ -57,9 +60,27 @@ def sketch(ngrams: np.ndarray) -> bytes | None:
     return np.min(parts, 0).astype("<u4").tobytes()
 
 
-def runs_for(threshold: float, recall: float, depth: int = 2) -> int:
-    """Runs after which a pair at the threshold has met in a bucket of that depth with chance `recall`."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - threshold ** depth))
+def runs_for(threshold: float, recall: float) -> int:
+    """Runs after which a pair at the threshold has met with chance `recall`, even if all its buckets are split to the end."""
+    def apart(share: float) -> float:
+        """The chance that one run parts a pair with that share of equal tokens."""
+        parted = 1 - share
+        for _ in range(DEPTH):
+            parted = 1 - share * (1 - parted ** BRANCHES)
+        return parted
+
+    # the equal tokens of a pair vary around its similarity
+    chances = [(math.comb(SKETCH, k) * threshold ** k * (1 - threshold) ** (SKETCH - k), apart(k / SKETCH))
+               for k in range(math.floor(SKETCH * _least_share(threshold)), SKETCH + 1)]
+    runs = 1
+    while sum(chance * parted ** runs for chance, parted in chances) > 1 - recall:
+        runs += 1
+    return runs
+
+
+def _least_share(threshold: float) -> float:
+    """The share of equal tokens from which a pair may reach the threshold."""
+    return max(threshold - 3.5 * math.sqrt(threshold * (1 - threshold) / SKETCH), 1 / SKETCH)
 
 
 def _groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
@@ -90,21 +111,21 @@ def _join(labels: np.ndarray, members: np.ndarray) -> None:
         labels[np.isin(labels, found)] = found[0]
 
 
-def _split(rows: DataFrame) -> DataFrame:
-    """Send every set down its path: on to the token that the path so far selects."""
+def _split(rows: DataFrame, branches: int) -> DataFrame:
+    """Send every set on from its path along several branches, each to the token that it selects."""
+    rows = rows.withColumn("path", F.explode(F.array(*[F.xxhash64("path", F.lit(b)) for b in range(branches)])))
     place = F.pmod(F.xxhash64("path"), F.lit(SKETCH)).cast("int") * 4 + 1
     return rows.withColumn("path", F.xxhash64("path", F.substring(F.col("sketch"), place, F.lit(4))))
 
 
 def _candidates(sketches: DataFrame, threshold: float, recall: float) -> DataFrame:
     """Edges (a, b) between texts whose sketches are similar enough, as few as link all that are linked in a bucket."""
-    least = math.floor(SKETCH * (threshold - 3.5 * math.sqrt(threshold * (1 - threshold) / SKETCH)))
-    runs = runs_for(threshold, recall)
-    rows = sketches.select("text", "sketch", F.explode(F.array(*[F.lit(r).cast("long") for r in range(runs)])).alias("path"))
+    least = math.floor(SKETCH * _least_share(threshold))
+    rows = sketches.select("text", "sketch", F.lit(0).cast("long").alias("path"))
     small, level = [], 0
     while True:
         level += 1
-        paths = _split(rows).select("text", "path")
+        paths = _split(rows, BRANCHES if level > 1 else runs_for(threshold, recall)).select("text", "path")
         sizes = paths.groupBy("path").count().where("count > 1")
         met = store(paths.join(sizes, "path"), "paths")
         small.append(met.where(F.col("count") <= BUCKET).select("text", "path"))

@@ -84,6 +84,16 @@ def test_near_duplicates_equal_brute_force(spark, texts, monkeypatch):
     assert {r["doc_id"]: (r["class_id"], r["links"]) for r in nd.near_duplicates(frame).collect()} == want
 
 
+def test_pairs_at_the_threshold_meet_however_often_buckets_are_split(spark, monkeypatch):
+    rng, pairs = np.random.default_rng(8), 4000
+    one = rng.integers(0, 1 << 32, (pairs, nd.SKETCH), np.uint64)
+    other = np.where(rng.random(one.shape) < 0.8, one, rng.integers(0, 1 << 32, one.shape, np.uint64))
+    rows = [(i, tokens.astype("<u4").tobytes()) for i, tokens in enumerate(np.concatenate([one, other]))]
+    monkeypatch.setattr(nd, "BUCKET", 1)  # every bucket counts as large
+    edges = nd._candidates(spark.createDataFrame(rows, "text bigint, sketch binary"), 0.8, 0.999).collect()
+    assert len({(r["a"], r["b"]) for r in edges if r["a"] == r["b"] + pairs}) >= 0.998 * pairs
+
+
 def test_one_document_of_each_group_stays(spark, texts):
     frame = spark.createDataFrame([*texts, texts[3], texts[3]], DOCS)
     kept = [r["doc_id"] for r in nd.one_of_each_group(frame).collect()]
