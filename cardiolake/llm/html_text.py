@@ -2,8 +2,9 @@
 
 Every element of a page is hashed with all it holds. Spark counts on how many
 pages of a host each hash occurs, and what recurs on many of them (menus,
-notices, adverts, page footers) is deleted as part of the site's template. Of
-the rest, elements made for something other than reading go by their tag or
+notices, adverts, page footers) is deleted as part of the site's template, also
+inside articles. Near copies of a page count as one there, so that a text that
+was published several times stays. Of the rest, elements made for something other than reading go by their tag or
 name, and the article's blocks are the text.
 """
 
@@ -20,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardiolake.llm.common import store
 from cardiolake.llm.url_filter import url_parts
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*>|<[a-zA-Z][^>]*>", re.S)
@@ -41,6 +43,10 @@ NOT_TEXT_NAMES = frozenset(
     "newsletter subscribe signup login search form comment comments reply replies disqus share sharing social related "
     "recommended breadcrumb breadcrumbs pagination pager widget toolbar skip".split())
 CONTENT = frozenset(("article", "main"))
+#: Elements that may belong to the template inside an article; its paragraphs, headings, quotes and tables are the author's.
+CONTAINERS = frozenset("address details div dl fieldset figure ol section ul".split())
+#: Words from which a block is running text; shorter ones are mostly menus and labels.
+RUNNING = 10
 
 
 @dataclass
@@ -64,6 +70,10 @@ class Page:
     pieces: list[tuple[str, bool]] = field(default_factory=list)  # with True for a text
 
 
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
 def parse(html: str) -> Page:
     """Read a page tolerantly: what is left open ends with its parent, and stray end tags are ignored."""
     page, stack = Page(), []
@@ -81,10 +91,9 @@ def parse(html: str) -> Page:
                 pieces.append((e.tag, False))
             e.last_piece, e.last_element = len(pieces), len(elements)
             if e.held:
-                digest = blake2b("\0".join([e.tag, *e.held]).encode("utf-8", "replace"), digest_size=8).digest()
-                e.digest, e.held = int.from_bytes(digest, "big", signed=True), []
+                e.digest, e.held = _hash("\0".join([e.tag, *e.held])), []
                 if stack:
-                    elements[stack[-1]].held.append(digest.hex())
+                    elements[stack[-1]].held.append(str(e.digest))
 
     def open_at(tags: set[str], within: set[str]) -> int | None:
         for depth in range(len(stack) - 1, -1, -1):
@@ -135,7 +144,7 @@ def _holding_article(page: Page) -> list[bool]:
 
 
 def _in_article(page: Page) -> list[bool]:
-    """For each element, whether it is, holds or lies in an article: template removal leaves these to the reader."""
+    """For each element, whether it is, holds or lies in an article."""
     out, until = [], 0
     for i, (e, holds) in enumerate(zip(page.elements, _holding_article(page), strict=True)):
         if e.tag in CONTENT:
@@ -144,12 +153,42 @@ def _in_article(page: Page) -> list[bool]:
     return out
 
 
-def template_hashes(html: str | None) -> list[int]:
-    """Hashes of all elements that could belong to the site's template."""
+def _removable(page: Page) -> list[bool]:
+    """For each element, whether it could belong to the site's template: blocks outside articles, and containers in them."""
+    return [e.tag in CONTAINERS and not holds if inside else e.tag not in INLINE and e.tag not in RAW
+            for e, inside, holds in zip(page.elements, _in_article(page), _holding_article(page), strict=True)]
+
+
+def _blocks(page: Page, span: range, read: list[bool] | None = None) -> Iterator[str]:
+    """The texts between the borders of blocks, of the pieces to read."""
+    block: list[str] = []
+    for i in span:
+        piece, is_text = page.pieces[i]
+        if not is_text:
+            yield " ".join(unescape("".join(block)).split())
+            block = []
+        elif read is None or read[i]:
+            block.append(piece)
+    yield " ".join(unescape("".join(block)).split())
+
+
+def template_parts(html: str | None) -> tuple[list[int], dict[int, int]]:
+    """Hashes of all elements that could belong to the site's template, and the texts that show near copies of the page.
+
+    These are hashes and lengths of the blocks of its articles, or of its
+    running text where it has none. A page with nothing removable in its
+    articles needs no such texts.
+    """
     page = parse(html or "")
-    free = [e for e, inside in zip(page.elements, _in_article(page), strict=True)
-            if not inside and e.tag not in INLINE and e.tag not in RAW]
-    return sorted({e.digest for e in free if e.digest is not None})
+    inside = _in_article(page)
+    found = [i for i, removable in enumerate(_removable(page)) if removable and page.elements[i].digest is not None]
+    articles = [e for e in page.elements if e.tag in CONTENT]
+    texts: list[str] = []
+    if not articles:
+        texts = [t for t in _blocks(page, range(len(page.pieces))) if len(t.split()) >= RUNNING]
+    elif any(inside[i] for i in found):
+        texts = [t for e in articles for t in _blocks(page, range(e.first_piece, e.last_piece)) if t]
+    return sorted({page.elements[i].digest for i in found}), {_hash(t): len(t) for t in texts}
 
 
 def _for_reading(e: Element, holds: bool, inside: bool) -> bool:
@@ -166,14 +205,14 @@ def _for_reading(e: Element, holds: bool, inside: bool) -> bool:
 def main_text(html: str | None, template: frozenset[int] | set[int] = frozenset()) -> str:
     """The blocks of the article, joined by empty lines; of the whole page where it has no article."""
     page = parse(html or "")
-    in_article, holds = _in_article(page), _holding_article(page)
+    removable, holds = _removable(page), _holding_article(page)
     read = [True] * len(page.pieces)
     articles, until, inner = [], 0, 0
     for i, e in enumerate(page.elements):
         if i < until:
             continue
         gone = not _for_reading(e, holds[i], i < inner)
-        if not gone and template and not in_article[i] and e.tag not in INLINE:
+        if not gone and template and removable[i]:
             gone = e.digest in template
         if gone:
             until = e.last_element
@@ -187,29 +226,23 @@ def main_text(html: str | None, template: frozenset[int] | set[int] = frozenset(
               for a in chosen}
     own = max(chosen, key=lambda a: length[id(a)], default=None)
     span = range(own.first_piece, own.last_piece) if own else range(len(page.pieces))
-    blocks, block = [], []
-    for i in span:
-        piece, is_text = page.pieces[i]
-        if is_text and read[i]:
-            block.append(piece)
-        elif not is_text:
-            blocks.append(block)
-            block = []
-    texts = (" ".join(unescape("".join(b)).split()) for b in [*blocks, block])
-    return "\n\n".join(t for t in texts if t)
+    return "\n\n".join(t for t in _blocks(page, span, read) if t)
 
 
 def extract_text(pages: DataFrame, html: str = "html", url: str = "url", least: int = 3, share: float = 0.01) -> DataFrame:
     """Add the main `text` of every page, and `n_chars`, its code points.
 
-    An element outside articles is part of a host's template if at least
-    `least` different pages of the host and at least `share` of them have it.
+    An element is part of a host's template if at least `least` different pages
+    of the host and at least `share` of them have it. If half of a page's text
+    is also on other pages of the host, they are near copies and count as one.
     A null or empty page has an empty text; pages without a host share one
     template. Columns of the same names are replaced, rows are all kept.
     """
-    @F.pandas_udf("array<bigint>")
-    def hashes(content: pd.Series) -> pd.Series:
-        return pd.Series([template_hashes(c) for c in content], dtype=object)
+    @F.pandas_udf("hashes array<bigint>, texts array<struct<text: bigint, size: int>>")
+    def parts_of(content: pd.Series) -> pd.DataFrame:
+        found = [template_parts(c) for c in content]
+        return pd.DataFrame({"hashes": pd.Series([h for h, _ in found], dtype=object),
+                             "texts": pd.Series([[{"text": t, "size": n} for t, n in texts.items()] for _, texts in found], dtype=object)})
 
     @F.pandas_udf("string")
     def texts(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -220,10 +253,21 @@ def extract_text(pages: DataFrame, html: str = "html", url: str = "url", least:
     host = url_parts(F.col(url))[0]
     keyed = pages.withColumns({"__host": host, "__page": F.xxhash64(host, F.coalesce(html, F.lit("")))})
     # copies of a page on its host count once
-    parts = (keyed.select("__host", "__page", hashes.asNondeterministic()(F.col(html)).alias("hashes"))
-             .select("__host", "__page", F.explode("hashes").alias("hash")).distinct())
-    sizes = keyed.groupBy("__host").agg((F.approx_count_distinct("__page") * share).alias("many"))
-    recurring = (parts.groupBy("__host", "hash").count().where(F.col("count") >= least).join(sizes, "__host")
+    pages_read = store(keyed.select("__host", "__page", parts_of.asNondeterministic()(F.col(html)).alias("parts"))
+                       .select("__host", "__page", "parts.*").dropDuplicates(["__host", "__page"]), "page-parts")
+    parts = pages_read.select("__host", "__page", F.explode("hashes").alias("hash"))
+    # and of near copies, each counts as its share of them: of the pages that have the middle character of its text
+    comparable = pages_read.where(F.size("texts") > 0)
+    blocks = comparable.select("__host", "__page", F.inline("texts"))
+    pages_with = blocks.groupBy("__host", "text").agg(F.count("*").alias("pages"))
+    shares = (blocks.join(pages_with, ["__host", "text"]).groupBy("__page")
+              .agg((1 / F.percentile("pages", F.lit(0.5), F.col("size"))).alias("counts")))
+    less = (comparable.select("__host", "__page", F.explode("hashes").alias("hash")).join(shares, "__page")
+            .select("__host", "hash", (F.col("counts") - 1).alias("counts")))
+    counted = parts.select("__host", "hash", F.lit(1.0).alias("counts")).union(less)
+    sizes = pages_read.groupBy("__host").agg((F.count("*") * share).alias("many"))
+    recurring = (counted.groupBy("__host", "hash").agg(F.round(F.sum("counts"), 6).alias("count"))
+                 .where(F.col("count") >= least).join(sizes, "__host")
                  .where(F.col("count") >= F.col("many")).select("__host", "hash"))
     template = parts.join(recurring, ["__host", "hash"]).groupBy("__page").agg(F.collect_set("hash").alias("__template"))
     others = [c for c in pages.columns if c not in ("text", "n_chars")]

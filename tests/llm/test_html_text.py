@@ -35,3 +35,22 @@ def test_copies_of_a_page_are_no_template(spark):
     rows = [(n, "http://a.example/x", "<body><p>Only this</p></body>") for n in range(9)]
     out = extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
     assert {r["text"] for r in out} == {"Only this"} and len(out) == 9
+
+
+def test_templates_go_inside_articles_but_near_copies_stay(spark):
+    def page(n: int, story: str) -> tuple:
+        return n, f"http://a.example/{n}", (f"<body><article><h1>Title {n}</h1><div class='x1'>{story}</div>"
+                                            "<div class='x2'>Tell your friends</div><p>The end</p></article></body>")
+
+    long = "<p>A story that was published again under other titles, word for word.</p>"
+    rows = [page(n, f"<p>Story {n} is told here and nowhere else.</p>") for n in range(4)] + [page(n, long) for n in range(4, 9)]
+    out = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert out[0] == "Title 0\n\nStory 0 is told here and nowhere else.\n\nThe end"
+    assert out[8] == "Title 8\n\nA story that was published again under other titles, word for word.\n\nThe end"
+
+
+def test_pages_without_an_article_keep_what_near_copies_share(spark):
+    shared = "".join(f"<p>Paragraph {k} of a text that stands on several pages of this host.</p>" for k in range(4))
+    rows = [(n, f"http://a.example/{n}", f"<body>{shared}<p>Version {n}</p></body>") for n in range(5)]
+    out = extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert all(r["text"].count("Paragraph") == 4 for r in out)
