@@ -5,7 +5,7 @@ pages of a host each hash occurs, and what recurs on many of them (menus,
 notices, adverts, page footers) is deleted as part of the site's template, also
 inside articles. Near copies of a page count as one there, so that a text that
 was published several times stays. Of the rest, elements made for something other than reading go by their tag or
-name, and the article's blocks are the text.
+name, and the blocks of all articles are the text.
 """
 
 from __future__ import annotations
@@ -203,7 +203,7 @@ def _for_reading(e: Element, holds: bool, inside: bool) -> bool:
 
 
 def main_text(html: str | None, template: frozenset[int] | set[int] = frozenset()) -> str:
-    """The blocks of the article, joined by empty lines; of the whole page where it has no article."""
+    """The blocks of all articles, joined by empty lines; of the whole page where it has no article."""
     page = parse(html or "")
     removable, holds = _removable(page), _holding_article(page)
     read = [True] * len(page.pieces)
@@ -220,13 +220,12 @@ def main_text(html: str | None, template: frozenset[int] | set[int] = frozenset(
         elif e.tag in CONTENT:
             inner = max(inner, e.last_element)
             articles.append(e)
-    # an article says more exactly than <main> where the text is; the longest is the page's own
-    chosen = [a for a in articles if a.tag == "article"] or articles
-    length = {id(a): sum(len(p) for (p, t), r in zip(page.pieces[a.first_piece:a.last_piece], read[a.first_piece:a.last_piece]) if t and r)
-              for a in chosen}
-    own = max(chosen, key=lambda a: length[id(a)], default=None)
-    span = range(own.first_piece, own.last_piece) if own else range(len(page.pieces))
-    return "\n\n".join(t for t in _blocks(page, span, read) if t)
+    # what is left of all articles, and of <main> around them, is the page's text
+    spans: list[range] = []
+    for e in articles:
+        if not spans or e.first_piece >= spans[-1].stop:
+            spans.append(range(e.first_piece, e.last_piece))
+    return "\n\n".join(t for span in spans or [range(len(page.pieces))] for t in _blocks(page, span, read) if t)
 
 
 def extract_text(pages: DataFrame, html: str = "html", url: str = "url", least: int = 3, share: float = 0.01) -> DataFrame:

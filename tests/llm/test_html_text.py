@@ -12,6 +12,11 @@ def test_messy_markup():
     assert main_text(page) == "Head &amp; tail\n\nOne two three\n\nFour five\n\na\n\nb"
 
 
+def test_all_articles_and_their_introduction_are_read():
+    assert main_text("<body><article><p>One</article><p>no<article><p>Two, longer</article>") == "One\n\nTwo, longer"
+    assert main_text("<main><p>Before<article><p>One</article><article><p>Two</article></main><p>no") == "Before\n\nOne\n\nTwo"
+
+
 def test_odd_markup_never_fails():
     for page in (None, "", "<", "a < b", "<p", "</p>", "<!-- open", '<a href="x>y', "<script>never closed", "<div>" * 5000 + "x"):
         assert isinstance(main_text(page), str)
