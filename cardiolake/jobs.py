@@ -10,6 +10,8 @@ copies. They are not gated: a publishable table comes from
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
@@ -17,6 +19,8 @@ from cardiolake.plans import cleaning, dashboard, flow, marts, pollution, profil
 from cardiolake.sources.storage import fingerprint, materialize, store
 from cardiolake.sources.tables import ADMISSIONS, DEATHS, POLLUTION, read_exports, read_table, table_path
 
+log = logging.getLogger(__name__)
+
 
 def stored_key(spark: SparkSession, root: str) -> str:
     """Names the version of the exports and of the code that stored tables are made from."""
@@ -223,7 +227,11 @@ def mortality_bounds_violations(spark, root):
 
 
 def mart_model_tests(spark, root):
-    return marts.model_tests(models_from(spark, root))
+    """The report of all model tests; logs those that failed, on which `plans.loads.run_model_tests` raises."""
+    report = marts.model_tests(models_from(spark, root))
+    for r in report.where("not passed").collect():
+        log.error("model test FAIL %s failures=%s", r["test"], r["failures"])
+    return report
 
 
 # --- dashboard ---------------------------------------------------------------------------------
@@ -390,13 +398,17 @@ def distinct_patients_approx(spark, root):
 # --- patient flow -----------------------------------------------------------------------------------
 
 def bed_census(spark, root):
-    """Occupied beds, arrivals and departures of every calendar day."""
-    return flow.bed_census(cleaned_from(spark, root))
+    """Occupied beds, arrivals and departures of every calendar day; logs how many admissions are no stay."""
+    cleaned = cleaned_from(spark, root)
+    log.info("bed census: %d admissions without a date or length take no bed", flow.not_stays(cleaned))
+    return flow.bed_census(cleaned)
 
 
 def readmission_analysis(spark, root):
-    """Whether each admission's patient came back within thirty days."""
-    return flow.readmission_analysis(cleaned_from(spark, root))
+    """Whether each admission's patient came back within thirty days; logs the readmitted share."""
+    labels = flow.readmission_analysis(cleaned_from(spark, root))
+    log.info("readmissions: share %s of the admissions with a known answer", flow.readmission_rate(labels))
+    return labels
 
 
 def death_register_check(spark, root):

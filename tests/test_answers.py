@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from cardiolake import jobs
 from cardiolake.plans import cleaning, dashboard, flow, loads, marts, pollution, reports, star
 from tests.rows import export_lines
 
@@ -126,3 +127,19 @@ def test_star_load_stops_on_a_mismatch(spark, scratch):
     spark.createDataFrame([dt.date(2030, 1, 1)], "date").toDF("date_id").write.mode("append").parquet(f"{scratch}/dim_date")
     with pytest.raises(loads.LoadMismatch, match="dates"):
         loads.reconcile_star(cleaned, scratch)
+
+
+def test_flow_jobs_report_what_their_rows_leave_out(spark, data_dir, caplog):
+    root = f"{data_dir}/sf0.001"
+    with caplog.at_level("INFO", logger="cardiolake.jobs"):
+        jobs.bed_census(spark, root)
+        jobs.readmission_analysis(spark, root)
+    cleaned = jobs.cleaned_from(spark, root)
+    assert f"{flow.not_stays(cleaned)} admissions without" in caplog.text
+    assert f"share {flow.readmission_rate(flow.readmission_analysis(cleaned))} of" in caplog.text
+
+
+def test_failed_model_tests_are_logged(spark, data_dir, caplog):
+    report = jobs.mart_model_tests(spark, f"{data_dir}/sf0.001").collect()
+    failed = [r["test"] for r in report if not r["passed"]]
+    assert failed and all(f"FAIL {name} " in caplog.text for name in failed)
