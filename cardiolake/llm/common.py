@@ -45,3 +45,11 @@ def sample_per_label(df: DataFrame, label: str, key: str, per_label: int, seed:
     for value, n in sorted(counts.items()):
         share = F.when(F.col(label) == F.lit(value), F.lit(per_label / n)).otherwise(share)
     return known.where(uniform(key, seed) < share)
+
+
+def broadcast_if_small(df: DataFrame, rows: int = 500_000) -> DataFrame:
+    """Mark a frame of few, narrow rows for broadcasting after counting them; a larger one is joined as Spark plans it.
+
+    For the small side of a join with a table so large that shuffling it has to be avoided.
+    """
+    return F.broadcast(df) if df.count() <= rows else df

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from cardiolake.llm.fingerprints import compare_with_edits
 from cardiolake.llm.html_text import extract_text
+from cardiolake.llm.infilling import fill_in_middle
 from cardiolake.llm.language import identify_language, learn_profiles
+from cardiolake.llm.manifest import manifest, row_digest
 from cardiolake.llm.mixing import mix_sources
 from cardiolake.llm.near_duplicates import near_duplicates
 from cardiolake.llm.packing import pack_documents
+from cardiolake.llm.phrase_index import find_benchmark
 from cardiolake.llm.sharding import shard_by_bytes
 from cardiolake.llm.toxicity import learn_toxicity, score_toxicity
 from cardiolake.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
@@ -94,3 +97,27 @@ def judged_urls(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every page by host and path rules, or else by the look of its URL."""
     judged = judge_urls(read_table(spark, root, "pages").select("page_id", "url"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "ratio")
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle root, subroots and proofs of all documents; about one in seven is checked with an altered length."""
+    docs = read_table(spark, root, "documents")
+    altered = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 0
+    claimed = F.when(altered, row_digest(["doc_id", "source", "lang", F.col("n_chars") + 1, "text"]))
+    proven = manifest(docs, ["doc_id", "source", "lang", "n_chars", "text"], claimed=claimed)
+    siblings = F.array_join(F.transform("proof", lambda step: F.substring(step, 2, 64)), "")
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document are in ten-word passages of the benchmark, and from which items."""
+    found = find_benchmark(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), F.size("near_items").alias("n_near_items"))
+
+
+def infilling_texts(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as fill-in-the-middle texts, with digests of the output and of what is restored from it."""
+    return fill_in_middle(read_table(spark, root, "documents"))
