@@ -16,6 +16,7 @@ from itertools import groupby
 
 from pyspark import RDD
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 PREFIX, SUFFIX, MIDDLE = b"<P>", b"<S>", b"<M>"
 #: The order of the parts in a transformed text: with the prefix or the suffix first.
@@ -25,6 +26,8 @@ PLAIN = "plain"
 TRANSFORMED, SUFFIX_FIRST = 50, 80
 #: A piece has so many units, the last one of a part fewer.
 PIECE_UNITS = 4096
+#: A sorting task is dealt about so many bytes of text.
+TASK_BYTES = 128 << 20
 #: `bytes.split` parts words at these characters, as the units do.
 _SPACES = b" \t\n\r\x0b\x0c"
 
@@ -148,7 +151,8 @@ def fill_in_middle(docs: DataFrame, key: str = "doc_id", text: str = "text", see
     """
     rows = docs.select(key, text).rdd
     session = docs.sparkSession
-    tasks = max(rows.getNumPartitions(), int(session.conf.get("spark.sql.shuffle.partitions")))
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    tasks = max(session.sparkContext.defaultParallelism, -(-size // TASK_BYTES))
     sent = rows.mapPartitionsWithIndex(lambda task, own: emit(own, task, seed))
     # the second sort finds the pieces dealt out as it needs them, so nothing moves again
     done = _sorted_stream(_sorted_stream(sent, tasks, assemble), tasks, rebuild)
