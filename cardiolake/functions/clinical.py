@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardiolake.functions.text import col_of
+from cardiolake.functions.text import col_of, trimmed
 from cardiolake.schema import AGE_GROUPS, EF_BANDS, EF_NOT_MEASURED
 
 
 def decode(c: Column | str, codes: dict[str, str]) -> Column:
     """Trim and upper-case a code, then map it to its label; anything else is null."""
-    u = F.upper(F.trim(col_of(c)))
+    u = F.upper(trimmed(c))
     out = None
     for code, label in codes.items():
         out = (F.when(u == code, F.lit(label)) if out is None

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardiolake.functions.text import col_of
+from cardiolake.functions.text import col_of, trimmed
 from cardiolake.schema import MONTH_ABBREVIATIONS, TWO_DIGIT_YEAR_PIVOT
 
 SLASH_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})$"
@@ -51,7 +51,7 @@ def _part(t: Column, pattern: str, i: int) -> Column:
 
 
 def _readings(c: Column | str) -> tuple[Column, Column, Column]:
-    t = F.trim(col_of(c))
+    t = trimmed(c)
     a = _part(t, SLASH_PATTERN, 1)
     b = _part(t, SLASH_PATTERN, 2)
     y = full_year(_part(t, SLASH_PATTERN, 3))
@@ -68,7 +68,7 @@ def day_first(c: Column | str) -> Column:
 
 def strict_day_first(c: Column | str) -> Column:
     """Only d/M/yyyy (one- or two-digit day and month, four-digit year); else null."""
-    t = F.trim(col_of(c))
+    t = trimmed(c)
     return make_date(_part(t, STRICT_DAY_FIRST_PATTERN, 3).cast("int"),
                      _part(t, STRICT_DAY_FIRST_PATTERN, 2),
                      _part(t, STRICT_DAY_FIRST_PATTERN, 1))
@@ -87,8 +87,7 @@ def resolve_dates(df: DataFrame, doa: str = "doa", dod: str = "dod", label: str
     parts by name, so no regular expression runs twice for a row.
     """
     base = df.columns
-    s0 = df.select(*base, F.trim(F.col(doa)).alias("_ta"), F.trim(F.col(dod)).alias("_td"),
-                   F.trim(F.col(label)).alias("_tl"))
+    s0 = df.select(*base, trimmed(doa).alias("_ta"), trimmed(dod).alias("_td"), trimmed(label).alias("_tl"))
     shapes = []
     for p in ("_a", "_d"):
         t = F.col(f"_t{p[1]}")

@@ -3,9 +3,9 @@
 `root` is the folder (or URI) holding the landed source tables
 (`admission_exports.parquet` and friends). The selected export lines, the
 cleaned admissions and the star's dimensions are stored once per version of the
-exports under the shared checkpoint folder, and every job here reads these
-copies. They are not gated: a publishable table comes from
-`plans.loads.run_clean_admissions`, which writes nothing when its gate fails.
+exports under the shared checkpoint folder, and every report here reads these
+copies. They are not gated: a publishable table comes from `clean_admissions` or,
+together with the star and the dashboard tables, from `publish_release`.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
-from cardiolake.plans import cleaning, dashboard, flow, marts, pollution, profiling, quality, reports, star, statistics
+from cardiolake.plans import cleaning, dashboard, flow, marts, outcomes, pollution, profiling, quality, reports, star, statistics
 from cardiolake.sources.storage import fingerprint, materialize, store
 from cardiolake.sources.tables import ADMISSIONS, DEATHS, POLLUTION, read_exports, read_table, table_path
 
@@ -53,8 +53,9 @@ def cleaning_code_version() -> str:
     return digest.hexdigest()[:12]
 
 
-def star_from(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(fact_admissions, dim_patient_first, dim_date) over the cleaned admissions.
+def star_from(spark: SparkSession, root: str, patients: bool = True,
+              dates: bool = True) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
+    """(fact_admissions, dim_patient_first, dim_date) over the cleaned admissions, without a dimension not asked for.
 
     The dimensions are stored once. A join with a stored dimension has nothing
     between its shuffle and itself, so Spark can split a number that many rows
@@ -62,8 +63,9 @@ def star_from(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, Dat
     """
     key = stored_key(spark, root)
     c = cleaned_from(spark, root, key)
-    return (star.fact_admissions(c), materialize(spark, lambda: star.dim_patient_first(c), "dim_patient_first", key),
-            materialize(spark, lambda: star.dim_date(c), "dim_date", key))
+    return (star.fact_admissions(c),
+            materialize(spark, lambda: star.dim_patient_first(c), "dim_patient_first", key) if patients else None,
+            materialize(spark, lambda: star.dim_date(c), "dim_date", key) if dates else None)
 
 
 def models_from(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -73,8 +75,12 @@ def models_from(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 # --- cleaning --------------------------------------------------------------------------------
 
 def clean_admissions(spark, root):
-    """The typed cleaned admissions table (one row per serial number)."""
-    return cleaning.clean(lines_from(spark, root))
+    """The typed cleaned admissions table (one row per serial number): gated, written and copied."""
+    from cardiolake.plans import loads
+
+    folder = run_folder(spark, "cleaned")
+    loads.run_clean_admissions(read_exports(spark, root), f"{folder}/table", f"{folder}/mirror")
+    return spark.read.parquet(f"{folder}/table")
 
 
 def repair_dates(spark, root):
@@ -141,23 +147,23 @@ def orphan_keys(spark, root):
 
 # --- reports ---------------------------------------------------------------------------------
 
-def _report(name):
+def _report(name, patients=False, dates=False):
     def run(spark, root):
-        return reports.REPORTS[name](*star_from(spark, root))
+        return reports.REPORTS[name](*star_from(spark, root, patients, dates))
     run.__name__ = name
     run.__doc__ = f"The {name.replace('_', ' ')} report over the warehouse star."
     return run
 
 
 scorecard = _report("scorecard")
-locality_outcomes = _report("locality_outcomes")
-age_group_mortality = _report("age_group_mortality")
-seasonal_patterns = _report("seasonal_patterns")
+locality_outcomes = _report("locality_outcomes", patients=True)
+age_group_mortality = _report("age_group_mortality", patients=True)
+seasonal_patterns = _report("seasonal_patterns", dates=True)
 comorbidity_top = _report("comorbidity_top")
-risk_band_validation = _report("risk_band_validation")
-year_over_year = _report("year_over_year")
+risk_band_validation = _report("risk_band_validation", patients=True)
+year_over_year = _report("year_over_year", dates=True)
 ef_strata = _report("ef_strata")
-stemi_cohorts = _report("stemi_cohorts")
+stemi_cohorts = _report("stemi_cohorts", patients=True)
 los_percentiles = _report("los_percentiles")
 
 
@@ -166,12 +172,12 @@ def v_clinical_overview(spark, root):
 
 
 def v_monthly_summary(spark, root):
-    f, _, d = star_from(spark, root)
+    f, _, d = star_from(spark, root, patients=False)
     return reports.v_monthly_summary(f, d)
 
 
 def v_risk_summary(spark, root):
-    f, _, _ = star_from(spark, root)
+    f, _, _ = star_from(spark, root, patients=False, dates=False)
     return reports.v_risk_summary(f)
 
 
@@ -229,9 +235,11 @@ def mortality_bounds_violations(spark, root):
 def mart_model_tests(spark, root):
     """The report of all model tests; logs those that failed, on which `plans.loads.run_model_tests` raises."""
     report = marts.model_tests(models_from(spark, root))
-    for r in report.where("not passed").collect():
-        log.error("model test FAIL %s failures=%s", r["test"], r["failures"])
-    return report
+    found = report.collect()
+    for r in found:
+        if not r["passed"]:
+            log.error("model test FAIL %s failures=%s", r["test"], r["failures"])
+    return spark.createDataFrame(found, report.schema)
 
 
 # --- dashboard ---------------------------------------------------------------------------------
@@ -383,11 +391,13 @@ def dq_rate_bands(spark, root):
 
 
 def quality_suite(spark, root):
-    return quality.quality_suite(cleaned_from(spark, root))
+    """The verdict of every quality rule, logged with their tally; `plans.quality.run_quality_suite` raises on a failure."""
+    return spark.createDataFrame(quality.report_suite(cleaned_from(spark, root)),
+                                 "rule string, passed boolean, observed string, expected string")
 
 
 def los_percentiles_approx(spark, root):
-    f, _, _ = star_from(spark, root)
+    f, _, _ = star_from(spark, root, patients=False, dates=False)
     return reports.los_percentiles_approx(f)
 
 
@@ -411,6 +421,26 @@ def readmission_analysis(spark, root):
     return labels
 
 
+def survival_analysis(spark, root):
+    """Survival in hospital by day of stay, for each risk tier."""
+    return outcomes.survival_analysis(cleaned_from(spark, root))
+
+
+def mortality_model(spark, root):
+    """Every admission's learned probability of death; the model is stored, its ranking of unseen admissions logged."""
+    return outcomes.mortality_model(cleaned_from(spark, root), run_folder(spark, "mortality_model"))
+
+
+def readmission_model(spark, root):
+    """Every living discharge's learned probability of coming back within thirty days."""
+    return outcomes.readmission_model(cleaned_from(spark, root), run_folder(spark, "readmission_model"))
+
+
+def severity_adjusted_mortality(spark, root):
+    """Deaths by locality beside those expected of equally ill patients."""
+    return outcomes.severity_adjusted_mortality(cleaned_from(spark, root))
+
+
 def death_register_check(spark, root):
     """Deaths that the register and the admissions disagree on."""
     return flow.death_register_check(cleaned_from(spark, root), read_table(spark, root, DEATHS))
@@ -480,6 +510,13 @@ def dashboard_refresh(spark, root):
     return loads.dashboard_refresh(cleaned_from(spark, root), run_folder(spark, "dashboard"))
 
 
+def publish_release(spark, root):
+    """Publish cleaned admissions, warehouse star and dashboard tables as one checked release."""
+    from cardiolake.plans import loads
+
+    return loads.publish_release(read_exports(spark, root), run_folder(spark, "published"))
+
+
 def insert_if_absent_load(spark, root):
     """Initial load of the cleaned admissions into an empty fact table, then the same load again."""
     from cardiolake.plans import loads
@@ -504,17 +541,10 @@ def lake_inventory(spark, root):
 
     lake = run_folder(spark, "lake")
     landing.land_raw_exports(spark, root, f"{lake}/raw").collect()
-    try:
-        loads.run_clean_admissions(read_exports(spark, root), f"{lake}/processed/cleaned_admissions")
-    except loads.GateFailed as e:
-        import logging
-
-        logging.getLogger(__name__).warning("%s; processed zone left empty", e)
+    loads.run_clean_admissions(read_exports(spark, root), f"{lake}/processed/cleaned_admissions")
     inv = landing.lake_inventory(spark, lake)
     totals = landing.inventory_totals(inv).first()
-    import logging
-
-    logging.getLogger(__name__).info("%d objects, %.2f MB", totals["objects"], totals["total_mb"])
+    log.info("%d objects, %.2f MB", totals["objects"], totals["total_mb"])
     return inv
 
 

@@ -19,12 +19,13 @@ def median_struct(df: DataFrame, columns: Sequence[str]) -> Column:
     return df.select(F.struct(*[F.median(c).alias(c) for c in columns]).alias("m")).scalar()
 
 
-def fill_with_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def fill_with_medians(df: DataFrame, columns: Sequence[str], medians: Column | None = None) -> DataFrame:
     """Replace each column's nulls with that column's exact median; other values are kept.
 
-    A column with no values stays all null.
+    A column with no values stays all null. `medians`, a struct with a field for
+    each column, saves finding them where they are known.
     """
-    med = median_struct(df, columns)
+    med = median_struct(df, columns) if medians is None else medians
     wanted = set(columns)
     return df.select(*[F.coalesce(F.col(c), med.getField(c)).alias(c) if c in wanted else F.col(c)
                        for c in df.columns])

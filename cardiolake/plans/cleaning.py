@@ -10,7 +10,7 @@ repeated lines; outliers are kept.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,8 +70,8 @@ def lab_columns() -> dict[str, Column]:
     return {c: to_number(c) for c in LABS}
 
 
-def typed_admissions(lines: DataFrame, lineage: bool = False) -> DataFrame:
-    """Per-line reading of kept lines: keys, dates, codes, whole numbers, flags, raw labs."""
+def typed_admissions(lines: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Per-line reading of kept lines: keys, dates, codes, whole numbers, flags, raw labs, and the columns `extra` as they are."""
     codes = code_columns()
     dated = D.resolve_dates(lines)
     cols = (
@@ -85,7 +85,7 @@ def typed_admissions(lines: DataFrame, lineage: bool = False) -> DataFrame:
          codes["outcome"].alias("outcome")]
         + [e.alias(n) for n, e in flag_columns().items()]
         + [e.alias(n) for n, e in lab_columns().items()]
-        + (["source_file", "source_line"] if lineage else [])
+        + list(extra)
     )
     return dated.select(*cols)
 
@@ -107,9 +107,8 @@ def clean(raw: DataFrame, lineage: bool = False) -> DataFrame:
 
     With `lineage`, the file and line of each row's export line are kept too.
     """
-    typed = typed_admissions(kept_lines(raw), lineage)
-    imputed = fill_with_medians(typed, LABS)
     extra = ["source_file", "source_line"] if lineage else []
+    imputed = fill_with_medians(typed_admissions(kept_lines(raw), extra), LABS)
     return derive_columns(imputed).select(*cleaned_columns(), *extra)
 
 

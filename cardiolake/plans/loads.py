@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiolake.plans import cleaning, dashboard, marts, quality, reports, star, statistics
+from cardiolake.sources import releases
 from cardiolake.sources.sinks import write_with_mirror
 from cardiolake.sources.storage import delete_own, store
 from cardiolake.sources.tables import checkpoint_root
@@ -196,6 +197,32 @@ def dashboard_refresh(cleaned: DataFrame, out: str) -> DataFrame:
     return spark.createDataFrame(listed, "measure string, rows bigint")
 
 
+def publish_release(raw: DataFrame, root: str) -> DataFrame:
+    """Publish the cleaned admissions, the star and the dashboard tables of the same export lines as one release.
+
+    Everything is written to a new folder. GateFailed or LoadMismatch ends the
+    run when a check fails, and the release before stays current. Returns the
+    tables of the new release with its number and their row counts.
+    """
+    spark, folder = raw.sparkSession, releases.new_folder(root)
+    run_clean_admissions(raw, f"{folder}/clean_admissions")
+    cleaned = spark.read.parquet(f"{folder}/clean_admissions")
+    load_star_schema(cleaned, folder)
+    reconcile_star(cleaned, folder)
+    dashboard_refresh(cleaned, folder)
+    names = ["clean_admissions", *STAR_TABLES, *dashboard.MEASURES]
+    counts = {name: spark.read.parquet(f"{folder}/{name}").count() for name in names}
+    release = releases.publish(spark, root, {"tables": {name: f"{folder}/{name}" for name in names}})
+    return spark.createDataFrame([(name, release.number, n) for name, n in counts.items()],
+                                 "table_name string, release bigint, rows bigint")
+
+
+def read_release(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """All tables of the current release by name; empty before the first."""
+    release = releases.current_release(spark, root)
+    return {name: spark.read.parquet(path) for name, path in release.content["tables"].items()} if release else {}
+
+
 def load_admissions_if_absent(target: str, incoming: DataFrame) -> DataFrame:
     """Append incoming cleaned admissions to the fact table at target, keeping existing keys.
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardiolake.functions.measures import count_true, round_ratio, rows
+from cardiolake.operators.ranks import running_totals
 from cardiolake.schema import ALPHA
 
 
@@ -173,10 +174,8 @@ def mann_whitney(cleaned: DataFrame, value: str = "los_days", first: str = "Expi
     per_value = s.groupBy(F.col(value).alias("v")).agg(
         count_true(F.col(by) == first).alias("a"), count_true(F.col(by) == second).alias("b"))
     t = F.col("a") + F.col("b")
-    before = F.coalesce(F.sum(t).over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, -1)),
-                        F.lit(0))
-    ranked = per_value.select("a", "b", t.alias("t"),
-                              (before.cast("double") + (t.cast("double") + 1.0) / 2.0).alias("midrank"))
+    ranked = running_totals(per_value.withColumn("t", t), ["v"], ["t"]).select(
+        "a", "b", "t", (F.col("t_before").cast("double") + (F.col("t").cast("double") + 1.0) / 2.0).alias("midrank"))
     agg = ranked.agg(F.sum("a").cast("double").alias("n1"), F.sum("b").cast("double").alias("n2"),
                      F.sum(F.col("a") * F.col("midrank")).alias("r1"),
                      F.sum(F.pow(F.col("t").cast("double"), 3) - F.col("t")).alias("ties"))

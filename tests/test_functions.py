@@ -11,7 +11,9 @@ from cardiolake.functions import dates as D
 from cardiolake.functions.clinical import age_group, decode, ef_category, risk_category, risk_score
 from cardiolake.functions.measures import round_ratio
 from cardiolake.functions.text import to_flag, to_number, to_whole
+from cardiolake.plans import cleaning
 from cardiolake.schema import LOCALITY_CODES, OUTCOME_CODES
+from tests.rows import export_lines
 
 
 def d(y, m, day):
@@ -129,3 +131,12 @@ def test_calendar_attributes(spark):
     b = rows[d(2019, 1, 6)]
     assert (b.day_name, b.quarter, b.fiscal_quarter, b.season, b.is_weekend) == ("Sunday", "Q1", "Q4", "Winter", True)
     assert len(rows) == 2
+
+
+def test_white_space_around_values_means_nothing(spark):
+    plain = {"rural": "R", "outcome": "EXPIRY", "hb": "12.5", "bnp": "EMPTY", "doa": "4/1/2017", "dod": "4/3/2017", "month_year": "Apr-17",
+             "age": "50", "smoking": "1", "mrd_no": "77", "sno": "3"}
+    padded = {c: f"\t {v}\r\n" for c, v in plain.items()}
+    one, other = (cleaning.clean(export_lines(spark, [dict(v, source_file="a.csv", source_line=1)])).first() for v in (plain, padded))
+    assert one["locality"] == "Rural" and one["hb"] == 12.5 and one["sno"] == 3
+    assert one == other

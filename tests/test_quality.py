@@ -87,8 +87,19 @@ def test_cleaning_gate_and_job(spark, scratch):
     out = run_clean_admissions(raw, f"{scratch}/cleaned", f"{scratch}/mirror")
     assert all(v["passed"] for v in out["gate"]) and out["mirrored"]
     assert spark.read.parquet(f"{scratch}/mirror").count() == 10
-    bad = export_lines(spark, GOOD + [dict(sno="11", source_file="a.csv", source_line=11, outcome="expired")])
+    # an unreadable outcome in the source is no fault of the cleaning, a missing row is
+    odd = export_lines(spark, GOOD + [dict(sno="11", source_file="a.csv", source_line=11, outcome="expired")])
+    assert all(v["passed"] for v in run_clean_admissions(odd, f"{scratch}/odd")["gate"])
     with pytest.raises(GateFailed):
-        run_clean_admissions(bad, f"{scratch}/cleaned2")
+        run_clean_admissions(odd, f"{scratch}/cleaned2", expected_rows=12)
     from cardiolake.sources.storage import exists
     assert not exists(spark, f"{scratch}/cleaned2")
+
+
+@pytest.mark.parametrize("column", quality.GATE_NOT_NULL)
+def test_gate_sees_a_lost_value(spark, column):
+    raw = export_lines(spark, GOOD[:3] + [dict(sno="11", source_file="a.csv", source_line=11, age="sixty", rural="X", gender=None)])
+    lines, cleaned = cleaning.kept_lines(raw), cleaning.clean(raw)
+    blanked = cleaned.withColumn(column, F.when(F.col("sno") != 2, F.col(column)))
+    failed = {r["rule"] for r in quality.cleaning_gate(blanked, lines, raw=raw).collect() if not r["passed"]}
+    assert f"no_nulls_{column}" in failed and failed <= {f"no_nulls_{column}", "outcome_counts"}
