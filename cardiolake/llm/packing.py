@@ -1,11 +1,11 @@
 """Packing tokenised documents into training sequences of a fixed length.
 
 Documents are tokenised whole and cut only where they exceed a sequence. The
-pieces are dealt into random groups, and each group is packed on its own:
-best-fit decreasing first, then a local search that exchanges or moves pieces
-between underfull sequences. Every accepted step makes a fuller sequence
-fuller at the cost of an emptier one (the sum of squared fills grows), until
-sequences run empty.
+pieces are dealt into random groups, and each group is packed on its own: best
+fit places the pieces as they come, then a local search moves them between
+underfull sequences, or exchanges one for one or two others. Every step makes a
+fuller sequence fuller at the cost of an emptier one (the sum of squared fills
+grows), until sequences run empty.
 """
 
 from __future__ import annotations
@@ -14,7 +14,10 @@ import os
 import re
 import struct
 import zlib
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -24,7 +27,7 @@ from tokenizers import Tokenizer
 
 from cardiolake.llm.common import store
 
-#: Ids of so many distinct words are remembered by a task before it starts afresh.
+#: Ids of so many distinct words are remembered by a Python worker before it starts afresh.
 REMEMBERED = 800_000
 #: Pieces that are packed together; about one sequence in each group stays underfull.
 GROUP_PIECES = 4096
@@ -71,7 +74,7 @@ class WordTokenizer:
         """The ids as little-endian unsigned 32-bit numbers."""
         if any(c in text for c in _CONTROLS):
             return self._ids(text).tobytes()
-        if self._lowers and not _INVOLVED.search(text):
+        if self._lowers and ("<|" not in text if text.isascii() else not _INVOLVED.search(text)):
             text = text.lower()  # as the tokenizer will: fewer different words
         if _RUN.search(text):
             text = _APART.sub(r" \1", text)
@@ -86,6 +89,12 @@ class WordTokenizer:
         return b"".join(map(known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this Python worker: what it has learned serves all tasks that the worker runs."""
+    return WordTokenizer(definition)
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, key: str = "doc_id", text: str = "text",
                      end: int = 0) -> DataFrame:
     """Every document as pieces of at most `capacity` tokens: its ids, then the id `end`.
@@ -99,7 +108,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, key: str =
     closing = struct.pack("<I", end)
 
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = WordTokenizer(tokenizer)
+        words = word_tokenizer(tokenizer)
         for batch in batches:
             rows = []
             for content in batch:
@@ -115,43 +124,67 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, key: str =
 
 
 class _Bins:
-    """Sequences under construction: the lengths in each, kept with the fills."""
+    """Sequences under construction: the lengths in each, and what each could give back in an exchange.
+
+    `sums` holds, for every underfull bin, 0 and the sums of each one and each
+    two of its pieces, sorted by bin and sum, so that one search finds the best
+    exchange with all bins.
+    """
 
-    def __init__(self, capacity: int):
+    def __init__(self, lengths: np.ndarray, capacity: int):
         self.capacity = capacity
         self.items: list[list[int]] = []
-
-    def fill(self, lengths: np.ndarray) -> None:
-        """Best fit: open a bin with the longest piece left and add the longest one that fits until none does."""
-        left = np.bincount(lengths, minlength=self.capacity + 1).tolist()
-        present = sum(1 << n for n, count in enumerate(left) if count)
-        while present:
-            space, inside = self.capacity, []
-            while fitting := present & ((1 << space + 1) - 1):
-                n = fitting.bit_length() - 1
-                inside.append(n)
-                space -= n
-                left[n] -= 1
-                if not left[n]:
-                    present ^= 1 << n
-            self.items.append(inside)
-
-    def improve(self, patience: int = 16) -> None:
-        """Local search: empty the emptiest bins into the gaps of others.
-
-        Ends when no fewer bins could hold everything, or when the `patience`
-        emptiest bins allow no step.
+        self._place(lengths.tolist())
+        self.fills = np.array([sum(b) for b in self.items], np.int64)
+        parts = [self._sums(i) for i in range(len(self.items)) if self.fills[i] < capacity]
+        self.sums = np.concatenate([*parts, [np.iinfo(np.int64).max]])  # a last one, so that every search finds something
+
+    def _place(self, lengths: list[int]) -> None:
+        """Put each piece, as it comes, into the fullest bin that has room for it."""
+        with_space: list[list[int]] = [[] for _ in range(self.capacity + 1)]
+        spaces = 0  # bit n is set if a bin has n tokens left
+        for n in lengths:
+            if fitting := spaces >> n:
+                space = n + (fitting & -fitting).bit_length() - 1
+                i = with_space[space].pop()
+                if not with_space[space]:
+                    spaces ^= 1 << space
+                self.items[i].append(n)
+            else:
+                space, i = self.capacity, len(self.items)
+                self.items.append([n])
+            left = space - n
+            with_space[left].append(i)
+            spaces |= 1 << left
+
+    def _sums(self, i: int) -> np.ndarray:
+        inside = self.items[i]
+        sums = {0, *inside, *map(sum, combinations(inside, 2))} if len(inside) < 50 else {0, *inside, *map(sum, combinations(
+            [n for n, times in Counter(inside).items() for _ in range(min(times, 2))], 2))}
+        return np.array(sorted(sums), np.int64) + i * (self.capacity + 1)
+
+    def _renew(self, i: int) -> None:
+        start, end = np.searchsorted(self.sums, [i * (self.capacity + 1), (i + 1) * (self.capacity + 1)])
+        own = self._sums(i) if 0 < self.fills[i] < self.capacity else self.sums[:0]
+        self.sums = np.concatenate([self.sums[:start], own, self.sums[end:]])
+
+    def improve(self) -> int:
+        """Local search: empty the emptiest bins into the gaps of fuller ones. Returns the number of steps.
+
+        Ends when no fewer bins could hold everything, or when no bin allows a step.
         """
-        fills = [sum(b) for b in self.items]
-        least = -(-sum(fills) // self.capacity)
-        stuck: set[int] = set()
-        open_bins = {i for i, f in enumerate(fills) if f < self.capacity}
-        count = len(self.items)
-        while count > least and len(stuck) < patience and (rest := open_bins - stuck):
-            source = min(rest, key=lambda i: (fills[i], i))
-            step = self._step(source, fills, sorted(open_bins - {source}))
-            if not step:
-                stuck.add(source)
+        least, count, steps = -(-int(self.fills.sum()) // self.capacity), len(self.items), 0
+        stuck, stepped = np.zeros(len(self.items), bool), False
+        while count > least:
+            usable = np.flatnonzero((self.fills > 0) & (self.fills < self.capacity) & ~stuck)
+            if not len(usable):
+                if not stepped:
+                    break
+                stuck[:], stepped = False, False  # what was stuck may fit bins that have changed since
+                continue
+            source = int(usable[np.argmin(self.fills[usable])])
+            if not (step := self._step(source)):
+                stuck[source] = True
                 continue
             target, given, taken = step
             for n in taken:
@@ -160,41 +193,46 @@ class _Bins:
             self.items[source].remove(given)
             self.items[source].extend(taken)
             moved = given - sum(taken)
-            fills[target] += moved
-            fills[source] -= moved
-            stuck.discard(target)
-            if fills[target] == self.capacity:
-                open_bins.discard(target)
-            if not self.items[source]:
-                open_bins.discard(source)
-                count -= 1
+            self.fills[target] += moved
+            self.fills[source] -= moved
+            self._renew(target)
+            self._renew(source)
+            stuck[target], stepped = False, True
+            count -= not self.items[source]
+            steps += 1
         self.items = [b for b in self.items if b]
-
-    def _step(self, source: int, fills: list[int], others: list[int]) -> tuple[int, int, list[int]] | None:
-        """The move or exchange that fills another, fuller bin best: (bin, piece it gets, pieces it gives back)."""
-        best, found = 0, None
-        for target in others:
-            if fills[target] < fills[source]:
-                continue
-            gap, inside = self.capacity - fills[target], sorted(set(self.items[target]))
-            several = sorted(self.items[target])
-            given_back = [(0, [])] + [(n, [n]) for n in inside] + [(a + b, [a, b]) for a, b in zip(several, several[1:])]
-            for piece in set(self.items[source]):
-                for back, taken in given_back:
-                    gain = piece - back
-                    if 0 < gain <= gap:
-                        rank = (fills[target] + gain) * 4 + (3 - len(taken))
-                        if rank > best:
-                            best, found = rank, (target, piece, taken)
-            if best >= self.capacity * 4:
-                break
-        return found
+        return steps
+
+    def _step(self, source: int) -> tuple[int, int, list[int]] | None:
+        """The move or exchange that leaves another, fuller bin the least space: (bin, piece it gets, pieces it gives back)."""
+        others = np.flatnonzero((self.fills >= self.fills[source]) & (self.fills < self.capacity))
+        others = others[others != source]
+        spaces, bases = self.capacity - self.fills[others], others * (self.capacity + 1)
+        best, found = self.capacity + 1, None
+        for piece in sorted(set(self.items[source]), reverse=True):
+            # the smallest sum that makes enough room
+            at = np.searchsorted(self.sums, bases + np.maximum(piece - spaces, 0))
+            back = self.sums[at] - bases
+            left = np.where(back < piece, spaces - piece + back, self.capacity + 1)
+            if len(left) and (least := int(left.min())) < best:
+                i = int(left.argmin())
+                best, found = least, (int(others[i]), piece, int(back[i]))
+                if not best:
+                    break
+        return (found[0], found[1], self._pieces(found[0], found[2])) if found else None
+
+    def _pieces(self, i: int, total: int) -> list[int]:
+        """None, one or two pieces of a bin with this sum."""
+        inside = self.items[i]
+        if not total or total in inside:
+            return [total] if total else []
+        first = next(n for n in inside if total - n in inside and (2 * n != total or inside.count(n) > 1))
+        return [first, total - first]
 
 
 def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Bin and offset of every piece; within a bin there is no gap."""
-    bins = _Bins(capacity)
-    bins.fill(lengths[lengths < capacity])
+    bins = _Bins(lengths[lengths < capacity], capacity)
     bins.improve()
     bin_of, offset = np.empty(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
     full = np.flatnonzero(lengths >= capacity)
@@ -211,22 +249,24 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
     return bin_of, offset
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, key: str = "doc_id") -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add `sequence_id` and `offset` to pieces with a `length` of 1 to `capacity`.
 
-    Groups are dealt by a hash of key and piece, so none depends on a source or
-    on how often a text repeats, and a task holds only one group.
+    Groups are dealt at random, so none depends on keys, sources or how often a
+    text repeats, and a task holds only one group. The draw is stored with the
+    pieces: a task that is repeated packs the same ones.
     """
-    groups = max(1, -(-pieces.count() // GROUP_PIECES))
+    dealt = store(pieces.withColumn("__draw", F.rand(7)), "pieces")
+    groups = max(1, -(-dealt.count() // GROUP_PIECES))
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values([key, "piece"], kind="stable")
+        group = group.sort_values("__draw")
         bin_of, offset = pack_lengths(group["length"].to_numpy(), capacity)
         first = int(group["__group"].iloc[0]) << 32
-        return group.assign(sequence_id=first + bin_of, offset=offset).drop(columns="__group")
+        return group.assign(sequence_id=first + bin_of, offset=offset).drop(columns=["__group", "__draw"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return (pieces.withColumn("__group", F.pmod(F.xxhash64(key, "piece"), F.lit(groups)))
+    return (dealt.withColumn("__group", F.floor(F.col("__draw") * groups))
             .groupBy("__group").applyInPandas(pack, f"{schema}, sequence_id bigint, offset bigint"))
 
 
@@ -239,4 +279,4 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, key: s
     gives an empty result. The pieces, a few numbers each, are stored before
     packing, so nothing is tokenised twice.
     """
-    return pack_pieces(store(tokenized_pieces(docs, tokenizer, capacity, key, text), "pieces"), capacity, key)
+    return pack_pieces(tokenized_pieces(docs, tokenizer, capacity, key, text), capacity)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cardiolake.llm.mixing import _split, mix_sources, mixed_documents, source_targets
-from cardiolake.llm.packing import pack_documents, pack_lengths
+from cardiolake.llm.packing import _Bins, pack_documents, pack_lengths
 from cardiolake.llm.sharding import shard_by_bytes
 
 DOCS = "doc_id bigint, text string, source string"
@@ -51,11 +51,29 @@ def test_packing_round_trip(spark, docs):
 
 
 def test_local_search_empties_bins():
-    # best fit alone needs one bin more than the optimum here
-    lengths = np.array([6, 5, 5, 4, 4, 3, 3])
-    bins, offsets = pack_lengths(lengths, 10)
-    assert len(set(bins)) == 3
-    assert all(sorted(offsets[bins == b])[0] == 0 and lengths[bins == b].sum() <= 10 for b in set(bins))
+    rng = np.random.default_rng(2)
+    for lengths in (np.array([5, 4, 4, 6, 6, 5]), rng.integers(1, 60, 400), rng.geometric(0.02, 400).clip(1, 99)):
+        capacity = 10 if len(lengths) < 10 else 100
+        start = _Bins(lengths, capacity)
+        bins, offsets = pack_lengths(lengths, capacity)
+        assert len(set(bins)) < len(start.items)  # exchanges save bins that best fit alone needs
+        assert len(set(bins)) <= -(-lengths.sum() // capacity) + 1
+        for b in set(bins):
+            inside = np.argsort(offsets[bins == b])
+            ends = lengths[bins == b][inside].cumsum()
+            assert ends[-1] <= capacity and (offsets[bins == b][inside] == [0, *ends[:-1]]).all()
+
+
+def test_exchanges_find_any_pair_and_raise_squared_fill():
+    bins = _Bins(np.array([]), 20)
+    bins.items, bins.fills = [[7, 6, 2, 4], [6, 5]], np.array([19, 11])  # 6 for 2 and 3 would not fit, 5 for 4 does
+    bins.sums = np.concatenate([bins._sums(0), bins._sums(1), [np.iinfo(np.int64).max]])
+    target, given, taken = bins._step(1)
+    assert (target, given - sum(taken)) == (0, 1)
+    bins.items[0] = [8, 1, 7, 3]  # only a pair that does not stand together, 1 and 3, makes room for 5
+    bins.items[1], bins.fills = [5], np.array([19, 5])
+    bins.sums = np.concatenate([bins._sums(0), bins._sums(1), [np.iinfo(np.int64).max]])
+    assert bins._step(1) == (0, 5, [1, 3])
 
 
 def test_shards_have_equal_bytes_and_whole_groups(spark, docs):
