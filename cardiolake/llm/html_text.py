@@ -4,8 +4,9 @@ Every element of a page is hashed with all it holds. Spark counts on how many
 pages of a host each hash occurs, and what recurs on many of them (menus,
 notices, adverts, page footers) is deleted as part of the site's template, also
 inside articles. Near copies of a page count as one there, so that a text that
-was published several times stays. Of the rest, elements made for something other than reading go by their tag or
-name, and the blocks of all articles are the text.
+was published several times stays, and so do lists without links, which
+different articles may share. Of the rest, elements made for something other
+than reading go by their tag or name, and the blocks of all articles are the text.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from hashlib import blake2b
 from html import unescape
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -35,13 +37,19 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 #: Elements that an opening tag ends if they are still open, up to the elements that hold them.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
-#: Elements that aren't for reading, by tag and by words in their class, id or role.
+#: Elements that aren't for reading, by tag and by class, id or role: names made of these words alone, or with a word for a shape.
 NOT_TEXT = frozenset("head nav footer aside form button select menu dialog object audio video canvas".split()) | RAW
 NOT_TEXT_NAMES = frozenset(
     "nav navbar navigation menu header footer sidebar aside complementary contentinfo ad ads advert adverts advertisement "
     "advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notices popup modal overlay "
     "newsletter subscribe signup login search form comment comments reply replies disqus share sharing social related "
     "recommended breadcrumb breadcrumbs pagination pager widget toolbar skip".split())
+SHAPES = frozenset("area bar block box buttons container icons inner links list main outer panel posts section slot thread top bottom "
+                   "left right unit wrap wrapper".split())
+#: Readers' comments go by their names also where they are longer than all else.
+COMMENTS = frozenset("comment comments reply replies disqus".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+ITEMS = frozenset(("li", "dt", "dd"))
 CONTENT = frozenset(("article", "main"))
 #: Elements that may belong to the template inside an article; its paragraphs, headings, quotes and tables are the author's.
 CONTAINERS = frozenset("address details div dl fieldset figure ol section ul".split())
@@ -155,8 +163,14 @@ def _in_article(page: Page) -> list[bool]:
 
 def _removable(page: Page) -> list[bool]:
     """For each element, whether it could belong to the site's template: blocks outside articles, and containers in them."""
-    return [e.tag in CONTAINERS and not holds if inside else e.tag not in INLINE and e.tag not in RAW
-            for e, inside, holds in zip(page.elements, _in_article(page), _holding_article(page), strict=True)]
+    items, links = ([i for i, e in enumerate(page.elements) if e.tag in tags] for tags in (ITEMS, ("a",)))
+
+    def has(places: list[int], i: int) -> bool:
+        return bisect_left(places, i) < bisect_left(places, page.elements[i].last_element)
+
+    return [e.tag in CONTAINERS and not holds and (has(links, i) or not has(items, i)) if inside
+            else e.tag not in INLINE and e.tag not in RAW
+            for i, (e, inside, holds) in enumerate(zip(page.elements, _in_article(page), _holding_article(page), strict=True))]
 
 
 def _blocks(page: Page, span: range, read: list[bool] | None = None) -> Iterator[str]:
@@ -191,15 +205,29 @@ def template_parts(html: str | None) -> tuple[list[int], dict[int, int]]:
     return sorted({page.elements[i].digest for i in found}), {_hash(t): len(t) for t in texts}
 
 
-def _for_reading(e: Element, holds: bool, inside: bool) -> bool:
+def _named(e: Element, names: frozenset[str]) -> bool:
+    """Whether a whole class name, id or role of an element says that it is one of `names`."""
+    for found in _NAMES.finditer(e.attributes):
+        for name in (found[1] or found[2] or found[3] or "").lower().split():
+            words = set(re.split(r"[^a-z]+", name)) - {""}
+            if words & names and words <= names | SHAPES:
+                return True
+    return False
+
+
+def _for_reading(e: Element, holds: bool, inside: bool, most: bool) -> bool:
+    """Whether an element is for reading; `most` if it has most of the page's text, which no name can take away."""
     if e.tag in NOT_TEXT or _HIDDEN.search(e.attributes):
         return False
     if e.tag == "header":
         return inside
-    if e.tag in ("html", "body", "main") or holds:
+    if e.tag in ("html", "body", "main") or e.tag in HEADINGS or holds:
         return True
-    words = {w for m in _NAMES.finditer(e.attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    return not words & (NOT_TEXT_NAMES - {"header"} if inside else NOT_TEXT_NAMES)
+    if _named(e, COMMENTS):
+        return False
+    # an article, or a part of one that has an id to link to, may be about any of these things
+    return most or e.tag in CONTENT or inside and e.tag == "section" or not _named(
+        e, NOT_TEXT_NAMES - {"header"} if inside else NOT_TEXT_NAMES)
 
 
 def main_text(html: str | None, template: frozenset[int] | set[int] = frozenset()) -> str:
@@ -207,14 +235,13 @@ def main_text(html: str | None, template: frozenset[int] | set[int] = frozenset(
     page = parse(html or "")
     removable, holds = _removable(page), _holding_article(page)
     read = [True] * len(page.pieces)
+    before = [0, *accumulate(len(piece) if is_text else 0 for piece, is_text in page.pieces)]
     articles, until, inner = [], 0, 0
     for i, e in enumerate(page.elements):
         if i < until:
             continue
-        gone = not _for_reading(e, holds[i], i < inner)
-        if not gone and template and removable[i]:
-            gone = e.digest in template
-        if gone:
+        most = 2 * (before[e.last_piece] - before[e.first_piece]) > before[-1]
+        if removable[i] and e.digest in template or not _for_reading(e, holds[i], i < inner, most):
             until = e.last_element
             read[e.first_piece:e.last_piece] = [False] * (e.last_piece - e.first_piece)
         elif e.tag in CONTENT:

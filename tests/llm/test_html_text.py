@@ -59,3 +59,27 @@ def test_pages_without_an_article_keep_what_near_copies_share(spark):
     rows = [(n, f"http://a.example/{n}", f"<body>{shared}<p>Version {n}</p></body>") for n in range(5)]
     out = extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
     assert all(r["text"].count("Paragraph") == 4 for r in out)
+
+
+def test_names_take_no_text_of_articles():
+    text = "<p>A long enough text of the page that readers came for.</p>"
+    assert main_text(f'<article class="post type-post comments-open">{text}</article>').startswith("A long")
+    page = f"""<main>{text}<h2 id="related-work">Related work</h2><section id="search-methods"><p>We search.</p></section>
+      <section id="search"><p>And search.</p></section><div class="ad-free-reading"><p>No adverts</p></div>
+      <div class="ad-slot">no</div><div class="share-bar big">no</div><div id="cookie_notice">no</div></main>"""
+    assert main_text(page).split("\n\n")[1:] == ["Related work", "We search.", "And search.", "No adverts"]
+    assert main_text(f"<body><div class='content banner'>{text * 3}</div><p>More</p>").count("A long") == 3
+    assert main_text(f"<article><p>Short</p><div class='comments-area'>{text * 9}</div></article>") == "Short"
+
+
+def test_menus_and_adverts_go_by_their_counts_alone_and_shared_lists_stay(spark):
+    def steps(n: int) -> str:
+        return " ".join(f"In step {k} the pot of recipe {n} is stirred." for k in range(9))
+
+    flour = "<ul><li>200 g of flour</li><li>2 eggs</li></ul>"
+    rows = [(n, f"http://food.example/{n}", f"""<body><div class="q1"><a href="/a">Starters</a> <a href="/b">Mains</a></div>
+             <article><h1>Recipe {n}</h1>{flour}<div class="q2">Buy our pans</div><ul><li><a href="/s">Send to a friend</a></li></ul>
+             <p>{steps(n)}</p></article><div class="q3">All rights reserved</div></body>""") for n in range(5)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    assert {r["text"] for r in extract_text(pages).collect()} == {
+        f"Recipe {n}\n\n200 g of flour\n\n2 eggs\n\n{steps(n)}" for n in range(5)}
