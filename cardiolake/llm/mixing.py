@@ -26,8 +26,9 @@ from cardiolake.llm.common import store
 BLOCKS = 4096
 #: Blocks of a shard that are shuffled together.
 BUFFER = 8
-_PLAN = "array<struct<block: int, cut: boolean, draws: array<struct<pass: int, shard: int, buffer: int, words: bigint>>>>"
-_SOURCES = "array<struct<source: string, first: int, blocks: int, source_size: bigint, target: double>>"
+# names with underscores, as a table to mix may have any columns
+_PLAN = "array<struct<__at: int, __cut: boolean, __draws: array<struct<pass: int, shard: int, buffer: int, words: bigint>>>>"
+_SOURCES = "array<struct<__source: string, __first: int, __blocks: int, source_size: bigint, target: double>>"
 
 
 def word_count(text: Column) -> Column:
@@ -117,19 +118,19 @@ def mix_sources(docs: DataFrame, shards: int = 16, weights: Sequence[float] = (5
     targets = source_targets([n for _, n in totals], weights, factor, most)
     sources, first = [], 0
     for (name, size), target in zip(totals, targets, strict=True):
-        sources.append({"source": name, "first": first, "blocks": max(1, BLOCKS * size // everything),
+        sources.append({"__source": name, "__first": first, "__blocks": max(1, BLOCKS * size // everything),
                         "source_size": size, "target": target})
-        first += sources[-1]["blocks"]
+        first += sources[-1]["__blocks"]
 
     def in_blocks(rows: DataFrame, name: str) -> DataFrame:
-        about = F.broadcast(_table(spark, sources, _SOURCES).withColumnRenamed("source", "__source"))
+        about = F.broadcast(_table(spark, sources, _SOURCES))
         return (rows.join(about, F.col(name).eqNullSafe(F.col("__source")), "left")
-                .withColumn("block", F.col("first") + F.pmod("__chance", F.col("blocks")).cast("int"))
-                .drop("__source", "first", "blocks"))
+                .withColumn("__block", F.col("__first") + F.pmod("__chance", F.col("__blocks")).cast("int"))
+                .drop("__source", "__first", "__blocks"))
 
-    held = {r[0]: r[1] for r in in_blocks(narrow, "source").groupBy("block").agg(F.sum("size")).collect()}
+    held = {r[0]: r[1] for r in in_blocks(narrow, "source").groupBy("__block").agg(F.sum("size")).collect()}
     random = np.random.default_rng(seed)
-    drawn = [_draws(s["first"], [held.get(s["first"] + b, 0) for b in range(s["blocks"])], round(s["target"]), random)
+    drawn = [_draws(s["__first"], [held.get(s["__first"] + b, 0) for b in range(s["__blocks"])], round(s["target"]), random)
              for s in sources]
     dealt = _split(np.array([len(d) for d in drawn], np.int64), shards, random) if drawn else []
     used = [0] * len(drawn)
@@ -140,16 +141,15 @@ def mix_sources(docs: DataFrame, shards: int = 16, weights: Sequence[float] = (5
         for place, i in enumerate(random.permutation(len(own)).tolist()):
             own[i].shard, own[i].buffer = shard, place // BUFFER
             uses.setdefault(own[i].block, []).append(own[i])
-    plan = [{"block": b, "cut": any(d.words is not None for d in ds),
-             "draws": [{"pass": d.turn, "shard": d.shard, "buffer": d.buffer, "words": d.words} for d in ds]}
+    plan = [{"__at": b, "__cut": any(d.words is not None for d in ds),
+             "__draws": [{"pass": d.turn, "shard": d.shard, "buffer": d.buffer, "words": d.words} for d in ds]}
             for b, ds in sorted(uses.items())]
 
-    placed = in_blocks(sized, source).join(F.broadcast(_table(spark, plan, _PLAN).withColumnRenamed("block", "__block")),
-                                           F.col("block") == F.col("__block"), "left")
+    placed = in_blocks(sized, source).join(F.broadcast(_table(spark, plan, _PLAN)), F.col("__block") == F.col("__at"), "left")
     # only the blocks that are used in part need the words before each document
-    earlier = Window.partitionBy("block").orderBy("__chance", "size").rowsBetween(Window.unboundedPreceding, -1)
-    cut = placed.where("cut").withColumn("__before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
-    whole = placed.where("not coalesce(cut, false)").withColumn("__before", F.lit(0).cast("long"))
+    earlier = Window.partitionBy("__block").orderBy("__chance", "size").rowsBetween(Window.unboundedPreceding, -1)
+    cut = placed.where("__cut").withColumn("__before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+    whole = placed.where("not coalesce(__cut, false)").withColumn("__before", F.lit(0).cast("long"))
 
     def use(d: Column) -> Column:
         part = F.greatest(F.lit(0).cast("long"), F.least(F.col("size"), d["words"] - F.col("__before")))
@@ -157,7 +157,7 @@ def mix_sources(docs: DataFrame, shards: int = 16, weights: Sequence[float] = (5
                         F.xxhash64("__chance", d["pass"]).alias("order"),
                         F.when(d["words"].isNull(), F.col("size")).otherwise(part).alias("words"))
 
-    draws = F.filter(F.transform(F.coalesce("draws", F.array()), use), lambda d: d["words"] > 0)
+    draws = F.filter(F.transform(F.coalesce("__draws", F.array()), use), lambda d: d["words"] > 0)
     return (whole.unionByName(cut).withColumn("draws", draws)
             .withColumn("taken", F.aggregate("draws", F.lit(0).cast("long"), lambda n, d: n + d["words"]))
             .select(*columns, "size", "source_size", "target", "taken", "draws"))
@@ -166,7 +166,10 @@ def mix_sources(docs: DataFrame, shards: int = 16, weights: Sequence[float] = (5
 def mixed_documents(mixed: DataFrame) -> DataFrame:
     """The mix itself: a row for each use of a document, with its `shard`, `buffer` and `order`.
 
-    Sort a shard by buffer and order to read it shuffled.
+    Sort a shard by buffer and order to read it shuffled. A document that is used
+    in part, one of each source at most, is there as a whole. Columns of the same
+    names are replaced.
     """
-    one = mixed.drop("size", "source_size", "target", "taken").withColumn("__d", F.explode("draws")).drop("draws")
+    one = (mixed.withColumn("__d", F.explode("draws"))
+           .drop("size", "source_size", "target", "taken", "draws", "shard", "buffer", "order"))
     return one.select("*", "__d.shard", "__d.buffer", "__d.order").drop("__d")

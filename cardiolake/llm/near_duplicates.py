@@ -222,6 +222,14 @@ def near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall:
     their equals. Equal texts are told by a 64-bit hash. Rows without a key
     count as copies, but a group of nothing else has no id.
     """
+    rows, of_text = _grouped_texts(docs, n, threshold, recall, key, text)
+    classes = of_text.groupBy("root").agg(F.min("first").alias("class_id"))
+    return (rows.select("key", "text").join(of_text.join(classes, "root").select("text", "class_id", "links"), "text")
+            .select(F.col("key").alias(key), "class_id", "links"))
+
+
+def _grouped_texts(docs: DataFrame, n: int, threshold: float, recall: float, key: str, text: str) -> tuple[DataFrame, DataFrame]:
+    """Every row's key and the hash of its text (`text`), and for each hash the smallest key (`first`), its group and its links."""
     texts = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("content"),
                         F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("text"))
 
@@ -265,17 +273,22 @@ def near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall:
     compared = store(_in_groups(dealt, keys).mapInPandas(compare, "text bigint, links bigint, to bigint"), "links")
     groups = components(compared.select(F.col("text").alias("a"), F.col("to").alias("b")))
     links = compared.groupBy("text").agg(F.sum("links").alias("links"))
-    of_text = copies.join(groups.withColumnRenamed("node", "text"), "text", "left").join(links, "text", "left").select(
+    return rows, copies.join(groups.withColumnRenamed("node", "text"), "text", "left").join(links, "text", "left").select(
         "text", "first", F.coalesce("root", "text").alias("root"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
-    classes = of_text.groupBy("root").agg(F.min("first").alias("class_id"))
-    return (rows.select("key", "text").join(of_text.join(classes, "root").select("text", "class_id", "links"), "text")
-            .select(F.col("key").alias(key), "class_id", "links"))
 
 
-def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", **settings: float) -> DataFrame:
-    """The rows whose key names their group of near-duplicates, once each; see `near_duplicates`."""
-    groups = near_duplicates(docs, key=key, text=text, **settings)
-    kept = docs.join(groups.where(F.col(key) == F.col("class_id")).select(key), key, "left_semi")
-    same = Window.partitionBy(key, F.xxhash64(text)).orderBy(F.lit(0))
-    return kept.withColumn("__copy", F.row_number().over(same)).where("__copy = 1").drop("__copy").select(docs.columns)
+def one_of_each_group(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: float = 0.999,
+                      key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of each group of near-duplicates (see `near_duplicates`), with all its columns.
+
+    It is the one with the smallest key, of rows without a key any one. A key that
+    several texts share counts for each of them, so no group loses its last row.
+    """
+    _, of_text = _grouped_texts(docs, n, threshold, recall, key, text)
+    chosen = of_text.groupBy("root").agg(F.min(F.struct(F.col("first").isNull(), "first", "text")).alias("row")).select(
+        F.col("row.first").alias("__first"), F.col("row.text").alias("__chosen"))
+    hashed = docs.withColumn("__text", F.xxhash64(F.coalesce(text, F.lit(""))))
+    kept = hashed.join(chosen, (F.col("__text") == F.col("__chosen")) & F.col(key).eqNullSafe(F.col("__first")), "left_semi")
+    same = Window.partitionBy(key, "__text").orderBy(F.lit(0))
+    return kept.withColumn("__copy", F.row_number().over(same)).where("__copy = 1").select(docs.columns)
