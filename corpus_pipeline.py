@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences.
 
-Toxic documents and those without a recognisable language go, one document of
+Each stage keeps the documents' columns as they are, whatever their names, and
+defines what happens with odd rows. Toxic documents and those without a recognisable language go, one document of
 each group of near-duplicates stays, sources are mixed to their target weights,
 and the result is packed into sequences. Every stage reads what the one before
 has stored, so a failed stage is repeated alone.
@@ -24,31 +25,49 @@ from cardiolake.sources.tables import read_table
 LEAST_LIKENESS = 0.3
 
 
+def whole_rows(docs: DataFrame, *needed: str) -> DataFrame:
+    """Each document as one column `row`, beside the columns an operator needs: what it adds then replaces none."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *needed)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train on the labelled documents and drop those that are likelier toxic than not."""
+    """Train on the labelled documents and drop those that are likelier toxic than not.
+
+    Null and empty texts have no words to judge and stay unless most labelled
+    documents are toxic. Equal texts share their fate; repeated rows all stay or all go.
+    """
     model = learn_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return score_toxicity(docs, model).where("predicted = 0").select(docs.columns)
+    return score_toxicity(whole_rows(docs, "text"), model).where("predicted = 0").select("row.*")
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those unlike every language of the labelled documents."""
-    known = identify_language(docs, learn_profiles(docs))
-    return known.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LIKENESS)).select(docs.columns)
+    """Drop documents without a letter, null texts among them, and those unlike every language of the labelled documents.
+
+    Equal texts share their fate. A null `lang` teaches nothing, and decides nothing about its document.
+    """
+    known = identify_language(whole_rows(docs, "text"), learn_profiles(docs))
+    return known.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LIKENESS)).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
+    """Keep the first document by `doc_id` of each group of near-duplicates, also where none has a `doc_id`.
+
+    Repeated rows are copies like any other. Texts shorter than five words count as copies only if they are equal.
+    """
     return one_of_each_group(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the sources' shares, documents as often as the mix uses them, in the shuffled order of its shards."""
-    drawn = mixed_documents(mix_sources(docs))
-    return drawn.repartition("shard", "buffer").sortWithinPartitions("shard", "buffer", "order").select(docs.columns)
+    """Draw the sources' shares, documents as often as the mix uses them, in the shuffled order of its shards.
+
+    A null `source` is a source of its own, the last. Documents without words have no share in any mix.
+    """
+    drawn = mixed_documents(mix_sources(whole_rows(docs, "doc_id", "text", "source")))
+    return drawn.repartition("shard", "buffer").sortWithinPartitions("shard", "buffer", "order").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of all documents in training sequences."""
+    """Place the tokens of all documents in training sequences; a null or empty text is a closing token alone."""
     return pack_documents(docs, tokenizer_definition(), SEQUENCE)
 
 
