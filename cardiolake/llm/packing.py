@@ -27,8 +27,8 @@ from tokenizers import Tokenizer
 
 from cardiolake.llm.common import store
 
-#: A Python worker remembers the ids of the last so many distinct words, and up to as many from before.
-REMEMBERED = 400_000
+#: Ids of so many distinct words are remembered by a Python worker before it starts afresh.
+REMEMBERED = 800_000
 #: Pieces that are packed together; about one sequence in each group stays underfull.
 GROUP_PIECES = 4096
 #: A mark after a letter and before white space is a word of its own to these tokenizers.
@@ -54,7 +54,6 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._lowers = '"Lowercase"' in definition
         self._known: dict[str, bytes] = {}
-        self._earlier: dict[str, bytes] = {}
         self._mark = self._ids("\0")
 
     def _ids(self, text: str) -> np.ndarray:
@@ -84,13 +83,9 @@ class WordTokenizer:
         words, known = text.split(), self._known
         if new := [w for w in dict.fromkeys(words) if w not in known]:
             if len(known) > REMEMBERED:
-                # words in use move on from the earlier ones, the others are forgotten in time
-                self._earlier, self._known = known, {}
-                known, new = self._known, list(dict.fromkeys(words))
-            earlier = self._earlier
-            known.update((w, earlier[w]) for w in new if w in earlier)
-            if new := [w for w in new if w not in known]:
-                self._learn(new)
+                known.clear()
+                new = list(dict.fromkeys(words))
+            self._learn(new)
         return b"".join(map(known.__getitem__, words))
 
 
