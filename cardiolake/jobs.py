@@ -15,9 +15,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
-from cardiolake.plans import cleaning, dashboard, flow, marts, outcomes, pollution, profiling, quality, reports, star, statistics
+from cardiolake.plans import (cleaning, conditions, dashboard, flow, forecast, marts, outcomes, pollution, profiling, quality,
+                              reports, star, statistics)
 from cardiolake.sources.storage import fingerprint, materialize, store
-from cardiolake.sources.tables import ADMISSIONS, DEATHS, POLLUTION, read_exports, read_table, table_path
+from cardiolake.sources.tables import ADMISSIONS, DEATHS, HEADINGS, POLLUTION, read_exports, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -446,6 +447,25 @@ def death_register_check(spark, root):
     return flow.death_register_check(cleaned_from(spark, root), read_table(spark, root, DEATHS))
 
 
+def demand_forecast(spark, root):
+    """Expected and actual admissions per day and route for the months after the learned ones; logs the mean daily errors."""
+    daily = store(forecast.daily_admissions(cleaned_from(spark, root)), run_folder(spark, "daily_admissions"))
+    expected = store(forecast.demand_forecast(daily), run_folder(spark, "demand_forecast"))
+    for r in forecast.daily_errors(expected).collect():
+        log.info("demand forecast: %s admissions off by %.2f a day", r["admission_type"], r["mean_absolute_error"])
+    return expected
+
+
+def death_causes(spark, root):
+    """Every cause of death that the register names, and how many deaths name it."""
+    return conditions.death_causes(read_table(spark, root, DEATHS))
+
+
+def condition_combinations(spark, root, min_share: float = 0.01):
+    """Common combinations of conditions with their mortality, beside that of their deadliest part."""
+    return conditions.condition_combinations(cleaned_from(spark, root), run_folder(spark, "combinations"), min_share)
+
+
 def pollution_correlation(spark, root):
     """Write monthly air quality beside STEMI admissions, then correlate the two."""
     levels = pollution.monthly_levels(cleaned_from(spark, root), read_table(spark, root, POLLUTION))
@@ -470,6 +490,13 @@ def load_star_schema(spark, root):
     return loads.load_star_schema(cleaned_from(spark, root), run_folder(spark, "warehouse"))
 
 
+def warehouse_catalog(spark, root):
+    """Fill the star's catalog tables, then list their columns as the catalog describes them."""
+    from cardiolake.plans import catalog
+
+    return catalog.warehouse_catalog(cleaned_from(spark, root), read_table(spark, root, HEADINGS), run_folder(spark, "catalog"))
+
+
 def load_reconciliation(spark, root):
     """Load the star, then compare it with the cleaned admissions; a difference fails the job."""
     from cardiolake.plans import loads
