@@ -24,6 +24,10 @@ from cardiolake.llm.common import store
 #: A place in the order: hash of the text, then key. Rows below a probe (h, k) have a smaller pair.
 Probe = tuple[int, int]
 LOWEST, HIGHEST = -(1 << 63), (1 << 63) - 1
+#: A run, which one task sorts, has about so many bytes at most, ...
+RUN_BYTES = 1 << 26
+#: ... unless there would be more runs than this: their splitters are found and kept on the driver.
+MOST_RUNS = 1 << 14
 
 
 def _below(hashes: np.ndarray, keys: np.ndarray, probes: list[Probe]) -> np.ndarray:
@@ -89,7 +93,7 @@ def find_splitters(places: DataFrame, wanted: list[int], total: int, tolerance:
 
 
 def shard_by_bytes(docs: DataFrame, shards: int = 16, key: str = "doc_id", text: str = "text",
-                   tolerance: float = 0.001, whole: float = 0.02) -> DataFrame:
+                   tolerance: float = 0.001, whole: float = 0.02, run_bytes: int = RUN_BYTES) -> DataFrame:
     """Add `size`, `shard` (from 0) and `slot` (the row's place in its shard, from 0) to every row.
 
     A row's size is the UTF-8 bytes of its text plus 1 (a null text has none).
@@ -103,8 +107,8 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16, key: str = "doc_id", text:
                                "size": F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1})
     places = store(placed.select(F.col("__h").alias("h"), F.col("__k").alias("k"), "size"), "places")
     total = places.agg(F.sum("size")).first()[0] or 0
-    # a shard is exchanged as several runs, so that no task has to hold a whole one
-    runs = max(4, -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // shards))
+    # a shard is exchanged as several runs, each to a task of its own, so that a task's share doesn't grow with the data
+    runs = max(4, -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // shards), min(-(-total // (shards * run_bytes)), MOST_RUNS // shards))
     wanted = [total * i // (shards * runs) for i in range(1, shards * runs)]
     splitters = find_splitters(places, wanted, total, int(total / shards * tolerance), int(total / shards * whole))
 
@@ -119,6 +123,6 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16, key: str = "doc_id", text:
         before.append(rows)
         rows += counts.get(run, 0)
     order = Window.partitionBy("__run").orderBy("__h", "__k")
-    return (placed.withColumn("__run", run_of("__h", "__k"))
+    return (placed.withColumn("__run", run_of("__h", "__k")).repartitionById(shards * runs, F.col("__run"))
             .withColumn("slot", F.row_number().over(order) - 1 + F.get(F.lit(before), F.col("__run")).cast("long"))
             .withColumn("shard", (F.col("__run") / runs).cast("int")).drop("__h", "__k", "__run"))

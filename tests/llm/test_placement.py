@@ -98,6 +98,17 @@ def test_one_hot_text_is_cut_by_key(spark):
     assert shard_by_bytes(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_no_task_sorts_more_than_a_run(spark, docs):
+    frame = spark.createDataFrame(docs, DOCS).where("doc_id != 302")
+    out = shard_by_bytes(frame, shards=2, run_bytes=2000)
+    tasks = out.groupBy(F.spark_partition_id()).agg(F.sum("size").alias("size")).collect()
+    assert len(tasks) > 20 and max(r["size"] for r in tasks) <= 2 * 2000
+    slots = defaultdict(list)
+    for r in out.collect():
+        slots[r["shard"]].append(r["slot"])
+    assert len(slots) == 2 and all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
 def test_targets_share_the_excess_by_weight():
     assert source_targets([100, 100, 100], (5, 2, 1), 1.5, 2) == pytest.approx([200, 500 / 3, 250 / 3])
     assert source_targets([0, 10], (5, 2, 1), 1.5, 2) == pytest.approx([0, 15])
