@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +33,47 @@ def test_language_of_held_out_and_odd_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in out.values())
 
 
+def test_scripts_beyond_the_commonest_letters_stay_apart(spark):
+    rng = random.Random(4)
+    # made up for the test: pairs of languages share a script of rare letters and differ in its half they prefer
+    starts = {"common": 0x61, "armenian": 0x561, "georgian": 0x10D0, "ethiopic": 0x1210, "cherokee": 0xAB70, "hangul": 0xAC00}
+    halves = {f"{name} {half}": [chr(start + 10 * half + i) for i in range(10)] for name, start in starts.items() for half in (0, 1)}
+
+    def text(name: str, n: int) -> str:
+        return " ".join("".join(rng.choices(halves[name], k=4)) for _ in range(n))
+
+    learnt = [(i, text(name, 300 if name.startswith("common") else 30), name) for i, name in enumerate([*halves] * 8)]
+    asked = [(1000 + i, text(name, 20), name) for i, name in enumerate(halves)]
+    profiles = learn_profiles(spark.createDataFrame(learnt, DOCS))
+    out = identify_language(spark.createDataFrame(asked, DOCS), profiles).collect()
+    assert [r["lang_pred"] for r in out] == [r["lang"] for r in out]
+
+
+def test_language_distance_equals_brute_force(spark):
+    rng = random.Random(5)
+    docs = [(i, words(rng, lang, 40).replace("k", "\U00010400"), lang) for i, lang in enumerate(["north", "south"] * 10)]
+
+    def ranking(text: str) -> list[str]:
+        padded = " " + text.lower() + " "
+        grams = Counter(padded[i:i + n] for n in (1, 2, 3) for i in range(len(padded) + 1 - n))
+        del grams[" "]
+        return sorted(grams, key=lambda g: (-grams[g], len(g), [0 if c == " " else ord(c) for c in g]))
+
+    length, profiles = 60, {}
+    for lang in SYLLABLES:
+        weights = Counter()
+        for _, text, _ in (d for d in docs if d[2] == lang):
+            weights.update({g: 10 ** 9 // (10 + i) for i, g in enumerate(ranking(text))})
+        first = sorted(weights, key=lambda g: (-weights[g], len(g), [0 if c == " " else ord(c) for c in g]))[:length]
+        profiles[lang] = {g: i for i, g in enumerate(first)}
+    table = spark.createDataFrame(docs, DOCS)
+    for r in identify_language(table, learn_profiles(table, length=length)).collect():
+        own = ranking(r["text"])[:length]
+        far = {lang: sum(abs(p[g] - i) if g in p else length for i, g in enumerate(own)) for lang, p in profiles.items()}
+        nearest = min(far, key=far.get)
+        assert (r["lang_pred"], r["score"]) == (nearest, pytest.approx(1 - far[nearest] / (len(own) * length)))
+
+
 def test_no_labelled_text_leaves_all_undetermined(spark):
     docs = spark.createDataFrame([(1, "some text", None)], DOCS)
     assert identify_language(docs, learn_profiles(docs)).first()["lang_pred"] == "und"
