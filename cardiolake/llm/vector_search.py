@@ -4,19 +4,28 @@ Each dimension is a query term whose postings hold that component of every
 vector. A term can add at most its bound to a score. The terms whose bounds
 together stay below the score to beat are non-essential: the postings of the
 others are summed up first, and the non-essential ones are only looked up for
-vectors that can still reach the top k. Vectors are split into shards and
-queries into blocks; every pair of both is one task's work, and the results of
-the shards are merged per query.
+vectors that can still reach the top k. Every query starts with a score to
+beat: its k-th best among a small sample of all vectors. Vectors are split into
+shards and queries into blocks; every pair of both is one task's work, and the
+results of the shards are merged per query.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SHARD_ROWS, BLOCK_ROWS, LEAST_SHARDS = 4096, 1024, 12
+from cardiolake.llm.common import uniform
+
+#: A task holds one shard and one block. Vectors are copied once per block and queries once per shard, so both are large.
+SHARD_ROWS, BLOCK_ROWS, LEAST_SHARDS = 16384, 16384, 12
+#: About so many vectors give every query its first score to beat; any vectors do, as no result depends on them.
+SAMPLE_ROWS = 2048
+_NOTHING_TO_BEAT = -2 ** 63
 
 
 def integer_vectors(df: DataFrame, vector: str, scale: int = 256) -> DataFrame:
@@ -35,19 +44,14 @@ class _Shard:
         self.ids = ids[order]
         self.postings = _matrix([vectors[i] for i in order], width, dtype).T.copy()
         self.low, self.high = self.postings.min(1), self.postings.max(1)
-        self.first = np.flatnonzero(np.concatenate(([True], self.ids[1:] != self.ids[:-1])))
 
-    def search(self, own: int, query: np.ndarray, k: int, pilot: int = 64) -> tuple[np.ndarray, np.ndarray]:
-        """The k best (ids, scores), ties to smaller ids; a repeated id counts once, with its best score."""
+    def search(self, own: int, query: np.ndarray, k: int, floor: int) -> tuple[np.ndarray, np.ndarray]:
+        """The k best (ids, scores) from `floor` on, ties to smaller ids; a repeated id counts once, with its best score."""
         least = np.minimum(query * self.low, query * self.high)
         bound = np.maximum(query * self.low, query * self.high) - least  # of what a term adds to the least score
         terms = np.argsort(-bound, kind="stable")
         rest = np.append(np.cumsum(bound[terms][::-1])[::-1], 0)  # the bound of all terms from each one on
-        some = self.first[:pilot]
-        some = some[self.ids[some] != own]
-        to_beat = -np.inf
-        if len(some) >= k:
-            to_beat = np.partition(query @ self.postings[:, some], len(some) - k)[len(some) - k] - least.sum()
+        to_beat = -np.inf if floor == _NOTHING_TO_BEAT else floor - least.sum()
         essential = int(np.searchsorted(-rest, -to_beat, side="right")) if to_beat > -np.inf else len(terms)
         score = query[terms[:essential]] @ self.postings[terms[:essential]] - least[terms[:essential]].sum()
         alive = np.flatnonzero((score + rest[essential] >= to_beat) & (self.ids != own))
@@ -71,6 +75,32 @@ def _matrix(vectors: list[np.ndarray], width: int, dtype: type) -> np.ndarray:
     return out
 
 
+def _exact_type(vectors: list[np.ndarray], width: int) -> type:
+    """Floats where every inner product is exact in them, as they multiply faster; integers otherwise."""
+    largest = max((float(np.abs(v.astype(float)).max()) for v in vectors if len(v)), default=0.0)
+    return np.float64 if largest ** 2 * max(1, width) < 2 ** 52 else np.int64
+
+
+def _with_floor(queries: DataFrame, sample: DataFrame, k: int) -> DataFrame:
+    """Add `floor`, the k-th best score of each query among the sampled vectors but its own."""
+    rows = sample.toPandas()
+    ids, vectors = rows["id"].to_numpy(np.int64), [np.asarray(v, np.int64) for v in rows["vector"]]
+
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            both = [*batch["vector"], *vectors]
+            width = max(map(len, both), default=0)
+            dtype = _exact_type(both, width)
+            sampled, floors = _matrix(vectors, width, dtype), np.full(len(batch), _NOTHING_TO_BEAT)
+            for i, (own, query) in enumerate(zip(batch["id"], _matrix(list(batch["vector"]), width, dtype), strict=True)):
+                others = (sampled @ query)[ids != own]
+                if len(others) >= k:
+                    floors[i] = np.partition(others, len(others) - k)[len(others) - k]
+            yield batch.assign(floor=floors)
+
+    return queries.mapInPandas(best, "id bigint, vector array<bigint>, floor bigint")
+
+
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """For every row that is a query, the k other rows with the highest inner product.
 
@@ -93,7 +123,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id",
     def every(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-    asked = rows.where("asks").select("id", "vector", part(1, blocks).alias("block"), every(shards).alias("shard"))
+    sample = rows.where(uniform("id", 3) < SAMPLE_ROWS / max(1, total["n"])).select("id", "vector").dropDuplicates(["id"])
+    asked = (_with_floor(rows.where("asks").select("id", "vector"), sample, k)
+             .select("id", "vector", "floor", part(1, blocks).alias("block"), every(shards).alias("shard")))
     held = rows.select("id", "vector", part(2, shards).alias("shard"), every(blocks).alias("block"))
 
     def search(queries: pd.DataFrame, postings: pd.DataFrame) -> pd.DataFrame:
@@ -101,11 +133,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id",
         if len(queries) and len(postings):
             both = [*queries["vector"], *postings["vector"]]
             width = max(map(len, both))
-            largest = max((float(np.abs(v.astype(float)).max()) for v in both if len(v)), default=0.0)
-            dtype = np.float64 if largest ** 2 * max(1, width) < 2 ** 52 else np.int64  # exact either way
+            dtype = _exact_type(both, width)
             shard = _Shard(postings["id"].to_numpy(), list(postings["vector"]), width, dtype)
-            for own, query in zip(queries["id"], _matrix(list(queries["vector"]), width, dtype), strict=True):
-                ids, scores = shard.search(own, query, k)
+            asking = zip(queries["id"], _matrix(list(queries["vector"]), width, dtype), queries["floor"], strict=True)
+            for own, query, floor in asking:
+                ids, scores = shard.search(own, query, k, floor)
                 out.append(pd.DataFrame({"query_id": own, key: ids, "score": scores.astype(np.int64)}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], key: [], "score": []}, dtype="int64")
 
