@@ -1,29 +1,35 @@
 """URL filtering: host and path rules, and a character model for URLs that no rule fits.
 
 The model compares two smoothed Markov models of variable order, one of
-accepted and one of rejected URLs. A URL's mean log-likelihood ratio per
-character, against a cut calibrated on URLs kept from the counts, gives the
-verdict.
+accepted and one of rejected URLs. A character depends on the few before it;
+longer words are known as a whole and fall back to their characters where they
+are rare. Their counts are a table of their own, which grows with the URLs. A
+URL's mean log-likelihood ratio per character, against a cut calibrated on URLs
+kept from the counts, gives the verdict.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from math import exp, log
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardiolake.llm.common import uniform, with_parts
+from cardiolake.llm.common import store, uniform, with_parts
 
 #: Characters the models tell apart: all digits are one, all that are not listed another.
 ALPHABET = "abcdefghijklmnopqrstuvwxyz0/.-_?=&%#:~+"
 SYMBOLS = len(ALPHABET) + 1
 #: A character depends on up to so many before it. The tables then have at most SYMBOLS ** (ORDER + 1) counts.
 ORDER = 3
+#: Words that no context of that length holds.
+WORD = "[a-z]{%d,}" % (ORDER + 2)
 ALLOW, BLOCK = "allow", "block"
 
 
@@ -44,11 +50,22 @@ class Rule:
 
 
 @dataclass(frozen=True)
-class UrlModel:
-    """Log-likelihood ratio of a character after the characters before it, for every context length, and the cut."""
+class ClassModel:
+    """What URLs of one verdict look like: log-chances of characters for every context length, and how many words they have."""
 
-    ratios: tuple[np.ndarray, ...]
-    cut: float
+    characters: tuple[np.ndarray, ...]
+    words: int
+    kinds: int
+
+    def by_character(self, grams: Sequence[np.ndarray]) -> np.ndarray:
+        starts = [self.characters[n][grams[n][0]] for n in range(min(ORDER, len(grams[0])))]
+        return np.concatenate((starts, self.characters[ORDER][grams[ORDER]]))
+
+    def gain(self, spelt: float, times: int) -> float:
+        """What a word seen so many times adds to its log-chance when spelt out (Witten-Bell)."""
+        kinds = max(1, self.kinds)
+        known = log(times + kinds * exp(spelt)) - spelt if times else log(kinds)
+        return known - log(self.words + kinds)
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -116,45 +133,70 @@ def _log_chances(tables: list[np.ndarray]) -> list[np.ndarray]:
     return [np.log(c) for c in out]
 
 
-def url_ratio(url: str, ratios: Sequence[np.ndarray]) -> float:
-    """Mean log-likelihood ratio per character; above the cut, the URL looks accepted. An empty URL has 0."""
+def url_ratio(url: str, accepted: ClassModel, rejected: ClassModel, seen: dict[str, tuple[int, int]]) -> float:
+    """Mean log-likelihood ratio per character; the higher, the more the URL looks accepted. An empty URL has 0.
+
+    `seen` tells how often accepted and rejected URLs have the words of this one.
+    """
     if not url:
         return 0.0
     grams = list(_grams(url))
-    starts = [ratios[n][grams[n][0]] for n in range(min(ORDER, len(url)))]
-    return float((sum(starts) + ratios[ORDER][grams[ORDER]].sum()) / len(url))
+    a, r = accepted.by_character(grams), rejected.by_character(grams)
+    total = a.sum() - r.sum()
+    for word in re.finditer(WORD, url.lower()):
+        at, times = slice(*word.span()), seen.get(word[0], (0, 0))
+        total += accepted.gain(a[at].sum(), times[0]) - rejected.gain(r[at].sum(), times[1])
+    return float(total / len(url))
 
 
-def _ratio_column(url: str, ratios: Sequence[np.ndarray]) -> Column:
+def _words(url: Column) -> Column:
+    return F.regexp_extract_all(F.lower(url), F.lit(WORD), F.lit(0))
+
+
+def _add_ratio(urls: DataFrame, accepted: ClassModel, rejected: ClassModel, words: DataFrame) -> DataFrame:
+    """Add `ratio` to distinct URLs; the counts of their words are joined to them."""
     @F.pandas_udf("double")
-    def ratio(urls: pd.Series) -> pd.Series:
-        return pd.Series([url_ratio(u or "", ratios) for u in urls], dtype="float64")
+    def ratio(url: pd.Series, word: pd.Series, allowed: pd.Series, blocked: pd.Series) -> pd.Series:
+        def seen(w, a, b):
+            return {} if w is None else dict(zip(w, zip(a, b, strict=True), strict=True))
+
+        return pd.Series([url_ratio(u, accepted, rejected, seen(*known))
+                          for u, *known in zip(url, word, allowed, blocked, strict=True)], dtype="float64")
 
-    return ratio.asNondeterministic()(F.col(url))
+    known = (urls.select("url", F.explode(F.array_distinct(_words(F.col("url")))).alias("word")).join(words, "word")
+             .groupBy("url").agg(F.collect_list(F.struct("word", ALLOW, BLOCK)).alias("known")))
+    columns = ["url", "known.word", f"known.{ALLOW}", f"known.{BLOCK}"]
+    return urls.join(known, "url", "left").withColumn("ratio", ratio.asNondeterministic()(*columns)).drop("known")
 
 
-def learn_urls(judged: DataFrame, url: str = "url", verdict: str = "verdict") -> UrlModel:
-    """Count all accepted and rejected URLs but a fifth, which sets the cut where both kinds err equally often.
+def score_urls(judged: DataFrame) -> tuple[DataFrame, float]:
+    """The `ratio` of every distinct `url`, and the cut from which on it looks accepted.
 
-    Null URLs teach nothing. Where one kind is missing, every URL gets the
-    verdict of the other, and `allow` without any.
+    Learns from all URLs with a `verdict` but a fifth of them, which sets the cut
+    where both kinds err equally often. Null URLs are left out. Where one kind
+    is missing, every URL gets the verdict of the other, and `allow` without any.
     """
-    rows = judged.where(F.col(url).isNotNull()).select(F.col(url).alias("url"), F.col(verdict).alias("verdict"),
-                                                       (uniform(url, 5) < 0.2).alias("kept"))
-    counted = [_counts(rows.where((F.col("verdict") == v) & ~F.col("kept")), "url") for v in (ALLOW, BLOCK)]
+    rows = judged.where(F.col("url").isNotNull()).withColumn("kept", uniform("url", 5) < 0.2)
+    taught = rows.where(F.col("verdict").isNotNull() & ~F.col("kept"))
+    counted = [_counts(taught.where(F.col("verdict") == v), "url") for v in (ALLOW, BLOCK)]
+    urls = rows.select("url", "verdict", "kept").distinct()
     if not all(c[0].any() for c in counted):
-        ratios = tuple(np.zeros_like(t) for t in counted[0])
-        return UrlModel(ratios, 1.0 if counted[1][0].any() else -1.0)
-    accepted, rejected = map(_log_chances, counted)
-    ratios = tuple((a - r).astype(np.float32) for a, r in zip(accepted, rejected, strict=True))
+        return urls.select("url", F.lit(0.0).alias("ratio")), 1.0 if counted[1][0].any() else -1.0
+    words = store(taught.select("verdict", F.explode(_words(F.col("url"))).alias("word")).groupBy("word")
+                  .agg(*[F.count_if(F.col("verdict") == v).alias(v) for v in (ALLOW, BLOCK)]), "url-words")
+    models = []
+    for verdict, tables in zip((ALLOW, BLOCK), counted, strict=True):
+        total = words.agg(F.coalesce(F.sum(verdict), F.lit(0)), F.count_if(F.col(verdict) > 0)).first()
+        models.append(ClassModel(tuple(_log_chances(tables)), *total))
+    scored = store(_add_ratio(urls, *models, words), "url-ratios")
     steps = [i / 50 for i in range(51)]
-    scored = rows.where("kept").select("verdict", _ratio_column("url", ratios).alias("ratio"))
-    at = {r[0]: r[1] for r in scored.groupBy("verdict").agg(F.percentile_approx("ratio", steps, 1000)).collect()}
+    kept = scored.where(F.col("kept") & F.col("verdict").isNotNull())
+    at = {r[0]: r[1] for r in kept.groupBy("verdict").agg(F.percentile_approx("ratio", steps, 1000)).collect()}
     if set(at) != {ALLOW, BLOCK}:
-        return UrlModel(ratios, 0.0)
+        return scored.select("url", "ratio"), 0.0
     # the share of rejected URLs above the cut equals the share of accepted ones below it
     crossing = min(range(51), key=lambda i: abs(at[ALLOW][i] - at[BLOCK][50 - i]))
-    return UrlModel(ratios, (at[ALLOW][crossing] + at[BLOCK][50 - crossing]) / 2)
+    return scored.select("url", "ratio"), (at[ALLOW][crossing] + at[BLOCK][50 - crossing]) / 2
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> DataFrame:
@@ -171,7 +213,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> Dat
     verdict = F.lit(None).cast("string")
     for rule in rules:
         verdict = F.when(F.col("rule") == rule.pattern, F.lit(rule.verdict)).otherwise(verdict)
-    model = learn_urls(ruled.withColumn("verdict", verdict), url)
-    likely = F.when(F.col("ratio") >= model.cut, ALLOW).otherwise(BLOCK)
-    return (ruled.withColumn("ratio", _ratio_column(url, model.ratios))
-            .withColumn("verdict", F.coalesce(verdict, likely)))
+    ruled = ruled.withColumn("verdict", verdict)
+    ratios, cut = score_urls(ruled.select(F.col(url).alias("url"), "verdict"))
+    ratios = ratios.select(F.col("url").alias("__url"), F.col("ratio").alias("__ratio"))
+    likely = F.when(F.col("ratio") >= cut, ALLOW).otherwise(BLOCK)
+    return (ruled.join(ratios, F.col(url) == F.col("__url"), "left")
+            .withColumn("ratio", F.coalesce("__ratio", F.lit(0.0))).drop("__url", "__ratio")
+            .withColumn("verdict", F.coalesce("verdict", likely)))

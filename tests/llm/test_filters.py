@@ -134,3 +134,18 @@ def test_url_model_learns_from_the_ruled(spark):
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls + asked)], "page_id bigint, url string")
     out = {r["page_id"]: r["verdict"] for r in judge_urls(pages, RULES).collect()}
     assert (out[400], out[401]) == (ALLOW, BLOCK)
+
+
+def test_url_model_knows_whole_words(spark):
+    rng = random.Random(6)
+    # made up for the test: both kinds of words have the same stretches of four letters and differ only as a whole
+    halves = ["".join(rng.choices("abcdefgh", k=8)) for _ in range(12)]
+    good = [a + "zzzz" + b for a, b in zip(halves, halves[1:] + halves[:1], strict=True)]
+    bad = [a + "zzzz" + b for a, b in zip(halves, halves[5:] + halves[:5], strict=True)]
+    urls = [f"http://h.{end}/{rng.choice(of)}/{rng.choice(of)}" for end, of in [("org", good), ("com", bad)] * 400]
+    asked = [f"http://h.net/{w}/{w}" for w in good + bad]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls + asked + urls[:3] + [None, ""])], "page_id bigint, url string")
+    out = {r["page_id"]: r for r in judge_urls(pages.withColumn("ratio", F.lit("an older column")), RULES).collect()}
+    assert len(out) == len(urls) + len(asked) + 5
+    ratios = [out[len(urls) + i]["ratio"] for i in range(len(asked))]
+    assert min(ratios[:len(good)]) > max(ratios[len(good):])
