@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType
 
 from cardiolake.plans import (cleaning, conditions, dashboard, flow, forecast, marts, outcomes, pollution, profiling, quality,
                               reports, star, statistics)
-from cardiolake.sources.storage import fingerprint, materialize, store
+from cardiolake.sources.storage import fingerprint, materialize, store, stored_copy
 from cardiolake.sources.tables import ADMISSIONS, DEATHS, HEADINGS, POLLUTION, read_exports, read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -39,6 +39,16 @@ def cleaned_from(spark: SparkSession, root: str, key: str | None = None) -> Data
     return materialize(spark, lambda: cleaning.clean(lines_from(spark, root, key)), "cleaned_admissions", key)
 
 
+def cleaned_once(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned admissions for a report that goes over them once.
+
+    Without a stored copy they are cleaned on the way: only the columns that the
+    report uses are read, shuffled and parsed, and nothing is stored.
+    """
+    stored = stored_copy(spark, "cleaned_admissions", stored_key(spark, root))
+    return cleaning.clean(read_exports(spark, root)) if stored is None else stored
+
+
 def cleaning_code_version() -> str:
     """A hash of the code that defines the cleaned table, so a stored copy made by other
     cleaning rules is never reused."""
@@ -55,7 +65,7 @@ def cleaning_code_version() -> str:
 
 
 def star_from(spark: SparkSession, root: str, patients: bool = True,
-              dates: bool = True) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
+              dates: bool = True, cleaned: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
     """(fact_admissions, dim_patient_first, dim_date) over the cleaned admissions, without a dimension not asked for.
 
     The dimensions are stored once. A join with a stored dimension has nothing
@@ -63,7 +73,7 @@ def star_from(spark: SparkSession, root: str, patients: bool = True,
     share. The fact table is a projection of the stored cleaned rows.
     """
     key = stored_key(spark, root)
-    c = cleaned_from(spark, root, key)
+    c = cleaned_from(spark, root, key) if cleaned is None else cleaned
     return (star.fact_admissions(c),
             materialize(spark, lambda: star.dim_patient_first(c), "dim_patient_first", key) if patients else None,
             materialize(spark, lambda: star.dim_date(c), "dim_date", key) if dates else None)
@@ -332,35 +342,35 @@ def eda_profile_report(spark, root):
 # --- statistics --------------------------------------------------------------------------------
 
 def contingency(spark, root, by: str = "locality"):
-    return statistics.contingency(cleaned_from(spark, root), by)
+    return statistics.contingency(cleaned_once(spark, root), by)
 
 
 def chi_square(spark, root, by: str = "locality"):
-    return statistics.chi_square(cleaned_from(spark, root), by)
+    return statistics.chi_square(cleaned_once(spark, root), by)
 
 
 def cramers_v(spark, root, by: str = "locality"):
-    return statistics.cramers_v(cleaned_from(spark, root), by)
+    return statistics.cramers_v(cleaned_once(spark, root), by)
 
 
 def target_correlation(spark, root):
-    return statistics.target_correlation(cleaned_from(spark, root))
+    return statistics.target_correlation(cleaned_once(spark, root))
 
 
 def one_way_anova(spark, root):
-    return statistics.one_way_anova(cleaned_from(spark, root))
+    return statistics.one_way_anova(cleaned_once(spark, root))
 
 
 def odds_ratio(spark, root):
-    return statistics.odds_ratio(cleaned_from(spark, root))
+    return statistics.odds_ratio(cleaned_once(spark, root))
 
 
 def group_summary(spark, root):
-    return statistics.group_summary(cleaned_from(spark, root))
+    return statistics.group_summary(cleaned_once(spark, root))
 
 
 def mann_whitney(spark, root):
-    return statistics.mann_whitney(cleaned_from(spark, root))
+    return statistics.mann_whitney(cleaned_once(spark, root))
 
 
 def statistics_report(spark, root):

@@ -48,6 +48,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def folder_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that a pattern fits."""
+    p, fs = _hadoop_path(spark, pattern)
+    return sorted(s.getPath().getName() for s in fs.globStatus(p) or [])
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder that the calling function created itself."""
     p, fs = _hadoop_path(spark, path)
@@ -70,11 +76,21 @@ def materialize(spark: SparkSession, build: Callable[[], DataFrame], name: str,
     object stores, where renaming a folder is no single step. Later jobs read
     the stored table, and a lost executor only costs the tasks of the current job.
     """
-    place = f"{checkpoint_root(spark).rstrip('/')}/{name}/{key}"
-    pattern, fs = _hadoop_path(spark, f"{place}/*.complete")
-    copies = sorted(s.getPath().getName().removesuffix(".complete") for s in fs.globStatus(pattern) or [])
-    if not copies:
-        copies = [uuid.uuid4().hex]
-        build().write.parquet(f"{place}/{copies[0]}")
-        fs.create(_hadoop_path(spark, f"{place}/{copies[0]}.complete")[0]).close()
-    return spark.read.parquet(f"{place}/{copies[0]}")
+    stored = stored_copy(spark, name, key)
+    if stored is not None:
+        return stored
+    copy = f"{_place(spark, name, key)}/{uuid.uuid4().hex}"
+    build().write.parquet(copy)
+    marker, fs = _hadoop_path(spark, f"{copy}.complete")
+    fs.create(marker).close()
+    return spark.read.parquet(copy)
+
+
+def stored_copy(spark: SparkSession, name: str, key: str) -> DataFrame | None:
+    """The frame that `materialize` stored under this name and key, or None."""
+    markers = folder_names(spark, f"{_place(spark, name, key)}/*.complete")
+    return spark.read.parquet(f"{_place(spark, name, key)}/{markers[0].removesuffix('.complete')}") if markers else None
+
+
+def _place(spark: SparkSession, name: str, key: str) -> str:
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}/{key}"

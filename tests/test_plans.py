@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import re
 
 import pytest
 
 from cardiolake import jobs
+from cardiolake.sources.storage import stored_copy
 
 
 def plan_of(df) -> str:
@@ -31,6 +33,14 @@ def test_reports_read_only_the_columns_they_use(spark, root):
     assert schemas and all(len(s.split(",")) <= 5 for s in schemas)
 
 
+@pytest.mark.parametrize("name", ["one_way_anova"])
+def test_a_single_report_stores_no_wide_table(spark, root, scratch, name):
+    os.symlink(root, f"{scratch}/tables")  # a new place, of which nothing is stored
+    assert getattr(jobs, name)(spark, f"{scratch}/tables").count() > 0
+    key = jobs.stored_key(spark, f"{scratch}/tables")
+    assert all(stored_copy(spark, table, key) is None for table in ("kept_lines", "cleaned_admissions"))
+
+
 def test_patient_reports_reduce_per_patient_before_the_join(spark, root):
     lines = plan_of(jobs.locality_outcomes(spark, root)).splitlines()
     join_at = min(i for i, line in enumerate(lines) if "Join" in line)
