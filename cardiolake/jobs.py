@@ -296,19 +296,19 @@ def duplicate_rows(spark, root):
 
 
 def repeat_admissions(spark, root):
-    return profiling.repeat_admissions(cleaned_from(spark, root))
+    return profiling.repeat_admissions(cleaned_once(spark, root))
 
 
 def admission_frequency(spark, root):
-    return profiling.admission_frequency(cleaned_from(spark, root))
+    return profiling.admission_frequency(cleaned_once(spark, root))
 
 
 def value_distribution(spark, root):
-    return profiling.value_distribution(cleaned_from(spark, root))
+    return profiling.value_distribution(cleaned_once(spark, root))
 
 
 def flag_prevalence(spark, root):
-    return profiling.flag_prevalence(cleaned_from(spark, root))
+    return profiling.flag_prevalence(cleaned_once(spark, root))
 
 
 def numeric_summary(spark, root):
