@@ -382,23 +382,23 @@ def statistics_report(spark, root):
 # --- quality -----------------------------------------------------------------------------------
 
 def dq_count_rules(spark, root):
-    return quality.dq_count_rules(cleaned_from(spark, root))
+    return quality.dq_count_rules(cleaned_once(spark, root))
 
 
 def dq_domain_rules(spark, root):
-    return quality.dq_domain_rules(cleaned_from(spark, root))
+    return quality.dq_domain_rules(cleaned_once(spark, root))
 
 
 def dq_range_rules(spark, root):
-    return quality.dq_range_rules(cleaned_from(spark, root))
+    return quality.dq_range_rules(cleaned_once(spark, root))
 
 
 def dq_unique_grain(spark, root):
-    return quality.dq_unique_grain(cleaned_from(spark, root))
+    return quality.dq_unique_grain(cleaned_once(spark, root))
 
 
 def dq_rate_bands(spark, root):
-    return quality.dq_rate_bands(cleaned_from(spark, root))
+    return quality.dq_rate_bands(cleaned_once(spark, root))
 
 
 def quality_suite(spark, root):
