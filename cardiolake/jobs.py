@@ -103,7 +103,7 @@ def date_parse_audit(spark, root):
 
 
 def los_reconciliation(spark, root):
-    return cleaning.los_reconciliation(cleaned_from(spark, root))
+    return cleaning.los_reconciliation(cleaned_once(spark, root))
 
 
 def null_sentinels(spark, root):
@@ -127,7 +127,7 @@ def imputation_report(spark, root):
 
 
 def derive_risk(spark, root):
-    return cleaning.derive_risk(cleaned_from(spark, root))
+    return cleaning.derive_risk(cleaned_once(spark, root))
 
 
 def cleaning_summary(spark, root):
@@ -141,15 +141,15 @@ def cleaning_gate(spark, root):
 # --- warehouse star ---------------------------------------------------------------------------
 
 def dim_patient_first(spark, root):
-    return star.dim_patient_first(cleaned_from(spark, root))
+    return star.dim_patient_first(cleaned_once(spark, root))
 
 
 def dim_date(spark, root):
-    return star.dim_date(cleaned_from(spark, root))
+    return star.dim_date(cleaned_once(spark, root))
 
 
 def fact_admissions(spark, root):
-    return star.fact_admissions(cleaned_from(spark, root))
+    return star.fact_admissions(cleaned_once(spark, root))
 
 
 def orphan_keys(spark, root):
@@ -195,19 +195,19 @@ def v_risk_summary(spark, root):
 # --- modelled layer ----------------------------------------------------------------------------
 
 def stg_admissions(spark, root):
-    return marts.stg_admissions(cleaned_from(spark, root))
+    return marts.stg_admissions(cleaned_once(spark, root))
 
 
 def mart_dim_patient_latest(spark, root):
-    return models_from(spark, root)["mart_dim_patient_latest"]
+    return marts.build_models(cleaned_once(spark, root))["mart_dim_patient_latest"]
 
 
 def mart_dim_date(spark, root):
-    return models_from(spark, root)["mart_dim_date"]
+    return marts.build_models(cleaned_once(spark, root))["mart_dim_date"]
 
 
 def mart_fact_admissions(spark, root):
-    return models_from(spark, root)["mart_fact_admissions"]
+    return marts.build_models(cleaned_once(spark, root))["mart_fact_admissions"]
 
 
 def mart_mortality_by_condition(spark, root):
