@@ -83,3 +83,12 @@ def test_csv_headings_fallback_and_typed_round_trip(spark, data_dir, scratch):
     typed = csv.read_cleaned_csv(spark, f"{scratch}/cleaned_mirror")
     assert typed.schema == csv.cleaned_schema()
     assert typed.exceptAll(cleaned).count() == 0 and cleaned.exceptAll(typed).count() == 0
+
+
+def test_text_files_stay_small_however_many_lines_a_task_has(spark, scratch):
+    from cardiolake.sources import csv
+
+    lines = spark.range(12).selectExpr("id AS n", "'two\\nlines' AS note").coalesce(1)
+    csv.write_raw_csv(lines, f"{scratch}/split", file_lines=5)
+    assert len([f for f in os.listdir(f"{scratch}/split") if f.endswith(".csv")]) == 3
+    assert sorted((int(r["n"]), r["note"]) for r in csv.read_raw_csv(spark, f"{scratch}/split").collect()) == [(n, "two\nlines") for n in range(12)]
