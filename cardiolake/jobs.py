@@ -153,7 +153,7 @@ def fact_admissions(spark, root):
 
 
 def orphan_keys(spark, root):
-    return star.orphan_keys(*star_from(spark, root))
+    return star.orphan_keys(*star_from(spark, root, cleaned=cleaned_once(spark, root)))
 
 
 # --- reports ---------------------------------------------------------------------------------

@@ -33,7 +33,8 @@ def test_reports_read_only_the_columns_they_use(spark, root):
     assert schemas and all(len(s.split(",")) <= 5 for s in schemas)
 
 
-@pytest.mark.parametrize("name", ["one_way_anova", "coerce_flags", "admission_frequency", "dq_domain_rules", "mart_dim_patient_latest"])
+@pytest.mark.parametrize("name", ["one_way_anova", "coerce_flags", "orphan_keys", "admission_frequency", "dq_domain_rules",
+                                  "mart_dim_patient_latest"])
 def test_a_single_report_stores_no_wide_table(spark, root, scratch, name):
     os.symlink(root, f"{scratch}/tables")  # a new place, of which nothing is stored
     assert getattr(jobs, name)(spark, f"{scratch}/tables").count() > 0
