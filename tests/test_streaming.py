@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import pathlib
 
+from pyspark.sql import functions as F
+
 from cardiolake.plans import cleaning
-from cardiolake.streaming import ingest, monthly
+from cardiolake.streaming import ingest, live_star, monthly
 from tests.rows import RAW_SCHEMA, export_lines
 
 
@@ -58,3 +60,18 @@ def test_monthly_stream_equals_batch(spark, scratch):
     batch = monthly.monthly_counts_batch(cleaning.clean(export_lines(spark, april + resent)))
     assert got == [tuple(r) for r in batch.collect()]
     assert got == [(2017, 4, 6, 1, 16.67)]
+
+
+def test_one_part_of_the_live_star_is_sorted_by_several_tasks(spark, scratch):
+    exported = F.lit(dt.datetime(2017, 5, 1)) + F.make_dt_interval(days=F.col("id") % 2)
+    rows = spark.range(2000).select(F.lit(0).cast("long").alias("part"), F.floor(F.col("id") / 2).cast("string").alias("admission"),
+                                    exported.alias("exported_at"), F.lit("f").alias("source_file"), F.col("id").alias("source_line"))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        kept = live_star.LiveStar(spark, scratch).keep(rows).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    assert sorted(r.source_line for r in kept) == list(range(1, 2000, 2))  # the later line of each admission
+    assert len({r.task for r in kept}) > 1
