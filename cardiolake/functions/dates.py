@@ -82,47 +82,57 @@ def resolve_dates(df: DataFrame, doa: str = "doa", dod: str = "dod", label: str
     month, else the day-first reading; the discharge date is the month-first
     reading when on or after admission, else the day-first one.
 
-    Written as a few narrow projections: each text is trimmed and tested against
-    its pattern once, split into parts once, and every later step refers to those
-    parts by name, so no regular expression runs twice for a row.
+    Written as a few narrow projections, so that each text is tested and split
+    once and each part is computed once. An ISO date is split into the same parts
+    as a month-first one, but has no second reading. The generated code stays
+    small enough for the JIT compiler if `df` has no more than some dozen columns.
     """
     base = df.columns
-    s0 = df.select(*base, trimmed(doa).alias("_ta"), trimmed(dod).alias("_td"), trimmed(label).alias("_tl"))
-    shapes = []
-    for p in ("_a", "_d"):
-        t = F.col(f"_t{p[1]}")
-        shapes += [t.rlike(SLASH_PATTERN).alias(f"{p}_slash"), t.rlike(ISO_PATTERN).alias(f"{p}_iso_form"),
-                   F.split(t, "[/-]").alias(f"{p}_parts")]
-    s1 = s0.select(*base, *shapes, F.col("_tl").rlike(LABEL_PATTERN).alias("_l_form"),
-                   F.split(F.col("_tl"), "-").alias("_l_parts"))
-    parts = []
-    for p in ("_a", "_d"):
-        slash, iso, arr = F.col(f"{p}_slash"), F.col(f"{p}_iso_form"), F.col(f"{p}_parts")
-        parts += [F.when(slash, arr[0].cast("int")).alias(f"{p}1"), F.when(slash, arr[1].cast("int")).alias(f"{p}2"),
-                  F.when(slash, arr[2]).alias(f"{p}yt"),
-                  F.when(iso, arr[0].cast("int")).alias(f"{p}iy"), F.when(iso, arr[1].cast("int")).alias(f"{p}im"),
-                  F.when(iso, arr[2].cast("int")).alias(f"{p}id")]
+    both = ("_a", "_d")
+
+    def each(*parts) -> list[Column]:
+        return [part(p) for p in both for part in parts]
+
+    def col(p: str, name: str) -> Column:
+        return F.col(f"{p}_{name}")
+
+    s0 = df.select(*base, trimmed(doa).alias("_a_text"), trimmed(dod).alias("_d_text"), trimmed(label).alias("_l_text"))
+    s1 = s0.select(*base, *each(lambda p: col(p, "text"), lambda p: col(p, "text").rlike(SLASH_PATTERN).alias(f"{p}_slash")),
+                   F.when(F.col("_l_text").rlike(LABEL_PATTERN), F.col("_l_text")).alias("_l_text"))
+
+    def parts(p: str) -> Column:
+        t = col(p, "text")  # most texts hold no dash and skip the second pattern
+        return (F.when(col(p, "slash"), F.split(t, "/"))
+                .when(t.contains("-") & t.rlike(ISO_PATTERN), F.array(t.substr(6, 2), t.substr(9, 2), t.substr(1, 4))))
+
+    s2 = s1.select(*base, *each(lambda p: col(p, "slash"), lambda p: parts(p).alias(f"{p}_parts")), "_l_text")
     names = F.create_map(*[x for i, m in enumerate(MONTH_ABBREVIATIONS) for x in (F.lit(m), F.lit(i + 1))])
-    s2 = s1.select(*base, *parts,
-                   F.when(F.col("_l_form"), F.try_element_at(names, F.lower(F.col("_l_parts")[0]))).alias("_lm"),
-                   F.when(F.col("_l_form"), F.col("_l_parts")[1]).alias("_lyt"))
-    s3 = s2.select(*base, *[c for p in ("_a", "_d") for c in (f"{p}1", f"{p}2", f"{p}iy", f"{p}im", f"{p}id")],
-                   full_year(F.col("_ayt")).alias("_ay"), full_year(F.col("_dyt")).alias("_dy"),
-                   "_lm", full_year(F.col("_lyt")).alias("_ly"))
-    readings = []
-    for p in ("_a", "_d"):
-        a, b, y = F.col(f"{p}1"), F.col(f"{p}2"), F.col(f"{p}y")
-        readings += [make_date(y, a, b).alias(f"{p}_md"), make_date(y, b, a).alias(f"{p}_dm"),
-                     make_date(F.col(f"{p}iy"), F.col(f"{p}im"), F.col(f"{p}id")).alias(f"{p}_iso")]
-    s4 = s3.select(*base, *readings, make_date(F.col("_ly"), F.col("_lm"), F.lit(1)).alias("_label"))
-    s5 = s4.select(*base, "_label",
-                   F.coalesce("_a_iso", "_a_md", "_a_dm").alias("_a_mf"),
-                   F.coalesce("_a_iso", "_a_dm", "_a_md").alias("_a_df"),
-                   F.coalesce("_d_iso", "_d_md", "_d_dm").alias("_d_mf"),
-                   F.coalesce("_d_iso", "_d_dm", "_d_md").alias("_d_df"))
-    direct = F.coalesce(F.trunc("_a_mf", "month") == F.col("_label"), F.lit(False))
-    s6 = s5.select(*base, "_d_mf", "_d_df", direct.alias("admission_direct"),
-                   F.when(direct, F.col("_a_mf")).otherwise(F.col("_a_df")).alias("admission_date"))
+    s3 = s2.select(*base, *each(lambda p: col(p, "slash"),
+                                lambda p: col(p, "parts")[0].cast("int").alias(f"{p}_1"),
+                                lambda p: col(p, "parts")[1].cast("int").alias(f"{p}_2"),
+                                lambda p: full_year(col(p, "parts")[2]).alias(f"{p}_year")),
+                   F.try_element_at(names, F.lower(F.col("_l_text").substr(1, 3))).alias("_l_month"),
+                   full_year(F.col("_l_text").substr(5, 2)).alias("_l_year"))
+
+    def month_start(p: str, month: str) -> Column:
+        y, m = col(p, "year"), col(p, month)
+        return F.when((y >= 1) & m.between(1, 12), F.make_date(y, m, F.lit(1)))
+
+    s4 = s3.select(*base, *each(lambda p: col(p, "1"), lambda p: col(p, "2"),
+                                lambda p: month_start(p, "1").alias(f"{p}_md"),
+                                lambda p: F.when(col(p, "slash"), month_start(p, "2")).alias(f"{p}_dm")), "_l_month", "_l_year")
+
+    def on_day(start: Column, day: Column) -> Column:
+        return F.when(day.between(1, F.day(F.last_day(start))), F.date_add(start, day - 1))
+
+    s5 = s4.select(*base, *each(lambda p: on_day(col(p, "md"), col(p, "2")).alias(f"{p}_md"),
+                                lambda p: on_day(col(p, "dm"), col(p, "1")).alias(f"{p}_dm")), "_l_month", "_l_year")
+    s5 = s5.select(*base, *each(lambda p: F.coalesce(f"{p}_md", f"{p}_dm").alias(f"{p}_mf"),
+                                lambda p: F.coalesce(f"{p}_dm", f"{p}_md").alias(f"{p}_df")), "_l_month", "_l_year")
+    direct = F.coalesce((F.month("_a_mf") == F.col("_l_month")) & (F.year("_a_mf") == F.col("_l_year")), F.lit(False))
+    s6 = s5.select(*base, "_d_mf", "_d_df", direct.alias("admission_direct"), "_a_mf", "_a_df")
+    s6 = s6.select(*base, "_d_mf", "_d_df", "admission_direct",
+                   F.when(F.col("admission_direct"), F.col("_a_mf")).otherwise(F.col("_a_df")).alias("admission_date"))
     discharge = (F.when(F.col("admission_date").isNotNull() & (F.col("_d_mf") >= F.col("admission_date")),
                         F.col("_d_mf")).otherwise(F.col("_d_df")))
     extra = ["admission_direct"] if keep_direct else []

@@ -13,10 +13,13 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from cardiolake.operators.impute import medians
 from cardiolake.plans import (cleaning, conditions, dashboard, flow, forecast, marts, outcomes, pollution, profiling, quality,
                               reports, star, statistics)
+from cardiolake.schema import LABS
 from cardiolake.sources.storage import fingerprint, materialize, store, stored_copy
 from cardiolake.sources.tables import ADMISSIONS, DEATHS, HEADINGS, POLLUTION, read_exports, read_table, table_path
 
@@ -34,9 +37,19 @@ def lines_from(spark: SparkSession, root: str, key: str | None = None) -> DataFr
 
 
 def cleaned_from(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
-    """The cleaned admissions of the raw exports under root, stored once and reused by every report."""
+    """The cleaned admissions of the raw exports under root, read and stored once for every report.
+
+    Stored are the typed rows and, beside them, the medians of the labs. Filling
+    gaps and deriving groups takes less time than storing all rows once more.
+    """
     key = key or stored_key(spark, root)
-    return materialize(spark, lambda: cleaning.clean(lines_from(spark, root, key)), "cleaned_admissions", key)
+    typed = materialize(spark, lambda: cleaning.typed_once(read_exports(spark, root)), "cleaned_admissions", key)
+    return completed_from(spark, typed, key)
+
+
+def completed_from(spark: SparkSession, typed: DataFrame, key: str) -> DataFrame:
+    found = materialize(spark, lambda: medians(typed, LABS), "lab_medians", key).first()
+    return cleaning.completed(typed, F.struct(*[F.lit(found[c]).cast("double").alias(c) for c in LABS]))
 
 
 def cleaned_once(spark: SparkSession, root: str) -> DataFrame:
@@ -45,8 +58,9 @@ def cleaned_once(spark: SparkSession, root: str) -> DataFrame:
     Without a stored copy they are cleaned on the way: only the columns that the
     report uses are read, shuffled and parsed, and nothing is stored.
     """
-    stored = stored_copy(spark, "cleaned_admissions", stored_key(spark, root))
-    return cleaning.clean(read_exports(spark, root)) if stored is None else stored
+    key = stored_key(spark, root)
+    stored = stored_copy(spark, "cleaned_admissions", key)
+    return cleaning.clean(read_exports(spark, root)) if stored is None else completed_from(spark, stored, key)
 
 
 def cleaning_code_version() -> str:
@@ -559,8 +573,10 @@ def insert_if_absent_load(spark, root):
     from cardiolake.plans import loads
 
     target = run_folder(spark, "fact_load")
-    # both loads take the same rows, so they are built once
-    incoming = store(cleaning.clean(lines_from(spark, root), lineage=True), run_folder(spark, "fact_incoming"))
+    lineage = ["source_file", "source_line"]
+    # both loads take the same rows, so they are read once
+    typed = store(cleaning.typed_once(read_exports(spark, root), lineage), run_folder(spark, "fact_incoming"))
+    incoming = cleaning.completed(typed, extra=lineage)
     loads.load_admissions_if_absent(target, incoming)
     return loads.load_admissions_if_absent(target, incoming)
 

@@ -1,8 +1,8 @@
 """From raw export lines to the typed cleaned admissions table.
 
 The flow is one chain of narrow projections around two exchanges: the
-collapse of repeated lines to one per serial number (a shuffle on `sno`, with
-map-side top-1) and the whole-table lab medians (one partial/final aggregate
+collapse of repeated lines to one per serial number (a shuffle on `sno`, of
+typed rows where the whole table is stored) and the whole-table lab medians (one partial/final aggregate
 whose single row feeds the fill as a scalar subquery). No row is dropped except
 repeated lines; outliers are kept.
 """
@@ -27,6 +27,9 @@ from cardiolake.schema import (GENDER_CODES, LABS, LOCALITY_CODES, OUTCOME_CODES
 
 log = logging.getLogger(__name__)
 
+# Columns of the cleaned table that are derived after imputation.
+DERIVED = ["age_group", "season", "risk_score", "risk_category"]
+
 
 # --- line selection -------------------------------------------------------------------------
 
@@ -41,9 +44,15 @@ def kept_lines(raw: DataFrame) -> DataFrame:
     """
     if "sno_key" in raw.columns:
         return raw
-    keyed = raw.withColumns({"sno_key": to_key("sno"), "_admission": admission_key()})
-    return first_per_key(keyed, "_admission",
-                          [F.desc("exported_at"), F.desc("source_file"), F.desc("source_line")]).drop("_admission")
+    return latest_lines(raw.withColumns({"sno_key": to_key("sno"), "_admission": admission_key()}))
+
+
+LATEST = ["exported_at", "source_file", "source_line"]
+
+
+def latest_lines(keyed: DataFrame) -> DataFrame:
+    """The latest line of each `_admission`, which the result no longer names."""
+    return first_per_key(keyed, "_admission", [F.desc(c) for c in LATEST]).drop("_admission")
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
@@ -71,35 +80,72 @@ def lab_columns() -> dict[str, Column]:
 
 
 def typed_admissions(lines: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Per-line reading of kept lines: keys, dates, codes, whole numbers, flags, raw labs, and the columns `extra` as they are."""
+    """Per-line reading of kept lines: keys, dates, codes, whole numbers, flags, raw labs, and the columns `extra` as they are.
+
+    Each column is an expression of its own, so a report reads only those it uses.
+    To read all of them, `packed_admissions` takes less time.
+    """
+    flags = flag_columns()
+    return _dated(lines, [e.alias(n) for n, e in flags.items()], extra).select(*typed_columns(), *extra)
+
+
+def packed_admissions(lines: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The rows of `typed_admissions` with all flags in one array, `flags`; `unpacked` gives them their columns back.
+
+    One expression reads every flag, and the short rows are cheap to shuffle. Dozens of
+    copies of that expression would be more generated code than the JIT compiler takes.
+    """
+    return _dated(lines, [F.transform(F.array(*RAW_FLAGS), to_flag).alias("flags")], extra)
+
+
+def unpacked(packed: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The columns of `typed_admissions` from the rows of `packed_admissions`."""
+    return (packed.select("*", *[F.col("flags")[i].alias(n) for i, n in enumerate(flag_columns())])
+            .select(*typed_columns(), *extra))
+
+
+def typed_columns() -> list[str]:
+    return [c for c in cleaned_columns() if c not in DERIVED]
+
+
+def _dated(lines: DataFrame, flags: Sequence[Column], extra: Sequence[str]) -> DataFrame:
+    """Reads everything but the dates first, so that the steps which read dates carry no other texts."""
     codes = code_columns()
-    dated = D.resolve_dates(lines)
-    cols = (
-        [F.col("sno_key").alias("sno"), clean_text("mrd_no").alias("mrd_no"),
-         "admission_date", "discharge_date",
-         to_whole("age").alias("age"), codes["gender"].alias("gender"),
-         codes["locality"].alias("locality"), codes["admission_type"].alias("admission_type"),
-         clean_text("month_year").alias("month_year"),
-         to_whole("duration_of_stay").alias("los_days"),
-         to_whole("duration_of_intensive_unit_stay").alias("icu_days"),
-         codes["outcome"].alias("outcome")]
-        + [e.alias(n) for n, e in flag_columns().items()]
-        + [e.alias(n) for n, e in lab_columns().items()]
-        + list(extra)
-    )
-    return dated.select(*cols)
+    read = lines.select(
+        F.col("sno_key").alias("sno"), clean_text("mrd_no").alias("mrd_no"), "doa", "dod", F.col("month_year").alias("_label"),
+        to_whole("age").alias("age"), *[e.alias(n) for n, e in codes.items()], clean_text("month_year").alias("month_year"),
+        to_whole("duration_of_stay").alias("los_days"), to_whole("duration_of_intensive_unit_stay").alias("icu_days"),
+        *flags, *[e.alias(n) for n, e in lab_columns().items()], *extra)
+    return D.resolve_dates(read, label="_label").drop("doa", "dod", "_label")
+
+
+def typed_once(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The rows of `typed_admissions` for a table that takes all columns, from raw lines or from kept ones.
+
+    Raw lines are read before the latest of each admission is chosen: a typed row is
+    a fraction of a line's texts, which would all have to be shuffled and sorted.
+    """
+    if "sno_key" in raw.columns:
+        return unpacked(packed_admissions(raw, extra), extra)
+    keyed = raw.withColumns({"sno_key": to_key("sno"), "_admission": admission_key()})
+    return unpacked(latest_lines(packed_admissions(keyed, [*LATEST, "_admission"])), extra)
 
 
 def derive_columns(df: DataFrame) -> DataFrame:
     """Append age group, season, additive risk score and tier (after imputation)."""
     score = risk_score("diabetes", "hypertension", "cad", "ckd", "ef", "creatinine")
-    return df.select(
+    scored = df.select(
         *df.columns,
         age_group("age").alias("age_group"),
         D.season("admission_date").alias("season"),
         score.alias("risk_score"),
-        risk_category(score).alias("risk_category"),
     )
+    return scored.select("*", risk_category("risk_score").alias("risk_category"))
+
+
+def completed(typed: DataFrame, medians: Column | None = None, extra: Sequence[str] = ()) -> DataFrame:
+    """The cleaned admissions from typed rows: labs imputed, groups and risk derived."""
+    return derive_columns(fill_with_medians(typed, LABS, medians)).select(*cleaned_columns(), *extra)
 
 
 def clean(raw: DataFrame, lineage: bool = False) -> DataFrame:
@@ -108,8 +154,7 @@ def clean(raw: DataFrame, lineage: bool = False) -> DataFrame:
     With `lineage`, the file and line of each row's export line are kept too.
     """
     extra = ["source_file", "source_line"] if lineage else []
-    imputed = fill_with_medians(typed_admissions(kept_lines(raw), extra), LABS)
-    return derive_columns(imputed).select(*cleaned_columns(), *extra)
+    return completed(typed_admissions(kept_lines(raw), extra), extra=extra)
 
 
 # --- step reports ---------------------------------------------------------------------------

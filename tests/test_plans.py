@@ -8,6 +8,8 @@ import re
 import pytest
 
 from cardiolake import jobs
+from cardiolake.functions.text import to_key
+from cardiolake.plans import cleaning
 from cardiolake.sources.storage import stored_copy
 
 
@@ -42,6 +44,22 @@ def test_a_single_report_stores_no_wide_table(spark, root, scratch, name):
     assert all(stored_copy(spark, table, key) is None for table in ("kept_lines", "cleaned_admissions"))
 
 
+def test_the_cleaned_table_is_stored_without_the_lines_texts(spark, root, scratch):
+    os.symlink(root, f"{scratch}/tables")
+    cleaned = jobs.cleaned_from(spark, f"{scratch}/tables")
+    assert stored_copy(spark, "kept_lines", jobs.stored_key(spark, f"{scratch}/tables")) is None
+    expected = cleaning.clean(jobs.read_exports(spark, root))
+    assert cleaned.dtypes == expected.dtypes
+    assert cleaned.exceptAll(expected).isEmpty() and expected.exceptAll(cleaned).isEmpty()
+
+
+def test_reading_all_columns_of_a_line_stays_small_enough_for_the_jit_compiler(spark, root, capsys):
+    lines = jobs.read_exports(spark, root).withColumn("sno_key", to_key("sno"))
+    cleaning.packed_admissions(lines).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # bytes of a method, above which it is interpreted
+
+
 def test_patient_reports_reduce_per_patient_before_the_join(spark, root):
     lines = plan_of(jobs.locality_outcomes(spark, root)).splitlines()
     join_at = min(i for i, line in enumerate(lines) if "Join" in line)
